@@ -37,13 +37,15 @@ LIFT_BELOW = 0.95
 
 
 def campaign_tier(decile: Column | str) -> Column:
-    """Map a decile to its tier name; NULL or out-of-range deciles give NULL."""
+    """Map a decile to its tier name; NULL or out-of-range deciles give NULL.
+
+    A lookup in a literal array indexed by the decile, so the decile is
+    referenced once however the optimizer inlines it.
+    """
     d = F.col(decile) if isinstance(decile, str) else decile
-    expr = None
-    for name in TIER_NAMES:
-        cond = d.isin(*TIER_DECILES[name])
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+    by_decile = {k: name for name, ks in TIER_DECILES.items() for k in ks}
+    names = F.array(*[F.lit(by_decile[k]) for k in range(1, 11)])
+    return F.when(d.between(1, 10), F.try_element_at(names, d.cast("int")))
 
 
 def tier_rank(tier: Column | str) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 def nan_to_null(col: Column | str) -> Column:
     """Cast to double and turn NaN into NULL, so NaN never becomes a bound or a rank."""
     c = F.col(col) if isinstance(col, str) else col
-    c = c.cast("double")
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+    return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
 def round_half_even(col: Column | str, digits: int) -> Column:

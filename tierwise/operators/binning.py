@@ -43,13 +43,16 @@ class DecileEdges:
     starts: dict[int, int] = field(default_factory=dict)
 
     def decile(self, score: Column) -> Column:
+        """10 minus the number of edges below the score; NULL for a NULL score.
+
+        The score is referenced once (inside ``aggregate``), so the expression
+        stays small even when the optimizer inlines it into later filters.
+        """
         if self.n == 0:
             return F.lit(None).cast("int")
-        above = None
-        for e in self.edges:
-            term = (score > F.lit(float(e))).cast("int")
-            above = term if above is None else above + term
-        return (F.lit(10) - above).cast("int")
+        edges = F.array(*[F.lit(float(e)) for e in self.edges])
+        below = F.aggregate(edges, F.lit(0), lambda acc, e: acc + (e < score).cast("int"))
+        return (F.lit(10) - below).cast("int")
 
 
 @dataclass(frozen=True)
@@ -58,18 +61,26 @@ class SubdecileEdges:
 
     interior: dict[int, tuple[int, ...]]
 
-    def label(self, score: Column, decile: Column) -> Column:
-        tenths = F.round(score * F.lit(1_000_000.0)).cast("long") * F.lit(10)
-        expr = None
-        for d in range(1, 11):
-            edges = self.interior.get(d, ())
-            count = F.lit(1)
-            for e in edges:
-                count = count + (tenths <= F.lit(e)).cast("int")
-            cond = decile == F.lit(d)
-            branch = F.concat(F.lit(f"{d}_"), count.cast("string"))
-            expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
-        return expr
+    def label(self, tenths: Column, decile: Column) -> Column:
+        """'d_s' from the score in tenths of a millionth (see ``score_tenths``).
+
+        The decile picks its interior edges from a literal array of arrays; the
+        suffix is one plus the number of them at or above the score.
+        """
+        per_decile = F.array(
+            *[
+                F.array(*[F.lit(int(e)) for e in self.interior.get(d, ())]).cast("array<bigint>")
+                for d in range(1, 11)
+            ]
+        )
+        edges = F.try_element_at(per_decile, decile)
+        above = F.aggregate(edges, F.lit(0), lambda acc, e: acc + (e >= tenths).cast("int"))
+        return F.concat(decile.cast("string"), F.lit("_"), (above + F.lit(1)).cast("string"))
+
+
+def score_tenths(score: Column) -> Column:
+    """A 6 dp score as an exact integer number of tenths of a millionth."""
+    return F.round(score * F.lit(1_000_000.0)).cast("long") * F.lit(10)
 
 
 def _millionths(v: float) -> int:
@@ -175,7 +186,13 @@ def with_deciles(
         if subs is None or deciles.n == 0:
             out = out.withColumn(subdecile_col, F.lit(None).cast("string"))
         else:
-            out = out.withColumn(subdecile_col, subs.label(score, F.col(decile_col)))
+            # The integer score gets its own column so the label's comparisons
+            # reference it instead of repeating the conversion.
+            out = (
+                out.withColumn("__tenths", score_tenths(score))
+                .withColumn(subdecile_col, subs.label(F.col("__tenths"), F.col(decile_col)))
+                .drop("__tenths")
+            )
     return out
 
 

@@ -530,3 +530,26 @@ def validate_campaign(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per-decile conversion and lift of the scores against observed outcomes."""
     joined = join_outcomes(scored.where(F.col("model_decile").isNotNull()), outcomes)
     return lift_by_decile(joined, LABEL)
+
+
+def send_list(
+    report: DataFrame,
+    suppressed_ids: DataFrame,
+    tiers: Sequence[str] = ("Priority", "High Reach"),
+    id_col: str = "customer_id",
+) -> DataFrame:
+    """The final send list: chosen tiers of the scored file, minus suppressed customers.
+
+    Deciles, sub-deciles and tiers come from scoring everyone first; the
+    suppression is applied afterwards with an anti join (ids compared exactly),
+    so removing customers never shifts anyone's decile.
+    """
+    kept = report.where(F.col("campaign_tier").isin(*tiers))
+    return kept.join(suppressed_ids.select(id_col).distinct(), id_col, "left_anti").select(
+        id_col,
+        "predicted_score",
+        "model_decile",
+        "model_subdecile",
+        "campaign_tier",
+        *SHARE_COLS,
+    )

@@ -138,16 +138,22 @@ def group_contributions(model: ScoringModel, values: list[Column]) -> dict[str,
     return out
 
 
-def group_shares(contributions: dict[str, Column]) -> dict[str, Column]:
+def absolute_total(contributions: dict[str, Column]) -> Column:
+    total = None
+    for g in GROUP_ORDER:
+        a = F.abs(contributions[g])
+        total = a if total is None else total + a
+    return total
+
+
+def group_shares(contributions: dict[str, Column], total: Column | None = None) -> dict[str, Column]:
     """Each group's |contribution| * 100 / sum of the absolute values, to 1 dp.
 
     Shares are rounded separately and need not total 100; all are 0 when the
     total is 0.
     """
-    total = None
-    for g in GROUP_ORDER:
-        a = F.abs(contributions[g])
-        total = a if total is None else total + a
+    if total is None:
+        total = absolute_total(contributions)
     shares = {}
     for g in GROUP_ORDER:
         raw = F.abs(contributions[g]) * F.lit(100.0) / total
@@ -188,13 +194,18 @@ def score_frame(
         *[c.alias(f"__c_{g}") for g, c in group_contributions(model, xs).items()],
     )
     contributions = {g: F.col(f"__c_{g}") for g in GROUP_ORDER}
-    shares = group_shares(contributions)
+    staged = staged.select(
+        "*",
+        absolute_total(contributions).alias("__total"),
+        sigmoid(F.col("__z")).alias("__raw"),
+    )
+    shares = group_shares(contributions, F.col("__total"))
     missing = F.col("__missing")
 
     def guard(c: Column) -> Column:
         return F.when(missing, F.lit(None).cast("double")).otherwise(c)
 
-    raw = sigmoid(F.col("__z"))
+    raw = F.col("__raw")
     return staged.select(
         *[F.col(k) for k in keep],
         *[F.col(n).alias(f) for n, f in zip(names, model.features)],

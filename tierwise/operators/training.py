@@ -116,7 +116,7 @@ def stratified_split(
     )
     within = (
         Window.partitionBy(label, "__bucket")
-        .orderBy("__key", id_col, *others)
+        .orderBy("__key", id_col, *[F.col(c).asc_nulls_last() for c in others])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     quota = None

@@ -66,6 +66,16 @@ def replace_table(df: DataFrame, name: str, location_root: str | None = None) ->
     return spark.table(name)
 
 
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read catalog table ``name`` after dropping this session's cached file listing.
+
+    Needed after another session (for example a streaming micro-batch) has
+    switched or appended to the table.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def append_table(df: DataFrame, name: str, location_root: str | None = None) -> None:
     """Append rows to catalog table ``name``, creating it on first use."""
     spark = df.sparkSession
@@ -94,6 +104,7 @@ def local_path(path: str) -> str:
 __all__ = [
     "append_table",
     "checkpoint_root",
+    "fresh_table",
     "local_path",
     "path_exists",
     "replace_table",

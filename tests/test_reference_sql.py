@@ -1,0 +1,93 @@
+"""Every job with reference SQL returns the same rows as DuckDB on the same tables."""
+
+import pytest
+
+from tests.frames import assert_same_rows, duck
+from tierwise.plans import audience, audience_sql, reports, scoring, scoring_sql, training
+from tierwise.streaming import suppression as stream_suppression
+
+CASES = {
+    "campaign_kpis": (reports.campaign_kpis, scoring_sql.CAMPAIGN_KPIS),
+    "top_tier_driver": (reports.top_tier_driver, scoring_sql.TOP_TIER_DRIVER),
+    "tier_summary": (reports.tier_summary, scoring_sql.TIER_SUMMARY),
+    "budget_efficiency": (reports.budget_efficiency, scoring_sql.BUDGET_EFFICIENCY),
+    "segment_summary": (reports.segment_summary, scoring_sql.SEGMENT_SUMMARY),
+    "lift_table": (reports.lift_table, scoring_sql.LIFT_TABLE),
+    "lift_headline": (reports.lift_headline, scoring_sql.LIFT_HEADLINE),
+    "decile_conversion": (reports.decile_conversion, scoring_sql.DECILE_CONVERSION),
+    "driver_mix": (reports.driver_mix, scoring_sql.DRIVER_MIX),
+    "lift_band": (reports.lift_band, scoring_sql.LIFT_BAND),
+    "dominant_driver_filter": (reports.dominant_driver_filter, scoring_sql.DOMINANT_DRIVER_FILTER),
+    "segment_filter": (reports.segment_filter, scoring_sql.SEGMENT_FILTER),
+    "tier_order": (reports.tier_order, scoring_sql.TIER_ORDER),
+    "decile_profile": (scoring.decile_profile, scoring_sql.DECILE_PROFILE),
+    "score_customers": (scoring.score_customers, scoring_sql.SCORE_CUSTOMERS),
+    "campaign_report": (scoring.campaign_report, scoring_sql.CAMPAIGN_REPORT),
+    "score_deciles": (scoring.score_deciles, scoring_sql.SCORE_DECILES),
+    "score_subdeciles": (scoring.score_subdeciles, scoring_sql.SCORE_SUBDECILES),
+    "score_attribution": (scoring.score_attribution, scoring_sql.SCORE_ATTRIBUTION),
+    "predict_score": (scoring.predict_score, scoring_sql.PREDICT_SCORE),
+    "predict_class": (scoring.predict_class, scoring_sql.PREDICT_CLASS),
+    "campaign_tier": (scoring.campaign_tier, scoring_sql.CAMPAIGN_TIER),
+    "winsor_bounds": (scoring.winsor_bounds, scoring_sql.WINSOR_BOUNDS),
+    "winsorize": (scoring.winsorize, scoring_sql.WINSORIZE),
+    "feature_profile": (scoring.feature_profile, scoring_sql.FEATURE_PROFILE),
+    "scored_export": (scoring.scored_export, scoring_sql.SCORED_EXPORT),
+    "csv_sink": (scoring.csv_sink, scoring_sql.SCORED_EXPORT),
+    "ranked_customers": (scoring.ranked_customers, scoring_sql.RANKED_CUSTOMERS),
+    "top_customers": (scoring.top_customers, scoring_sql.TOP_CUSTOMERS),
+    "join_outcomes": (scoring.join_outcomes, scoring_sql.JOIN_OUTCOMES),
+    "attach_outcomes": (scoring.attach_outcomes, scoring_sql.ATTACH_OUTCOMES),
+    "validate_campaign": (scoring.validate_campaign, scoring_sql.VALIDATE_CAMPAIGN),
+    "coefficient_ranking": (scoring.coefficient_ranking, scoring_sql.COEFFICIENT_RANKING),
+    "stratified_split": (training.stratified_split, scoring_sql.STRATIFIED_SPLIT),
+    "class_balance": (training.class_balance, scoring_sql.CLASS_BALANCE),
+    "class_weights": (training.class_weights, scoring_sql.CLASS_WEIGHTS),
+    "top_decile_lift": (training.top_decile_lift, scoring_sql.TOP_DECILE_LIFT),
+    "holdout_decile_table": (training.holdout_decile_table, scoring_sql.HOLDOUT_DECILE_TABLE),
+    "roc_auc": (training.roc_auc, scoring_sql.ROC_AUC),
+    "classification_report": (training.classification_report, scoring_sql.CLASSIFICATION_REPORT),
+    "table_scan": (audience.table_scan, audience_sql.TABLE_SCAN),
+    "invalid_addresses": (audience.invalid_addresses, audience_sql.INVALID_ADDRESSES),
+    "internal_employees": (audience.internal_employees, audience_sql.INTERNAL_EMPLOYEES),
+    "deceased_customers": (audience.deceased_customers, audience_sql.DECEASED_CUSTOMERS),
+    "address_density": (audience.address_density, audience_sql.ADDRESS_DENSITY),
+    "high_density_customers": (audience.high_density_customers, audience_sql.HIGH_DENSITY_CUSTOMERS),
+    "suppression_list": (audience.suppression_list, audience_sql.SUPPRESSION_LIST),
+    "replace_table": (audience.replace_table_twice, audience_sql.SUPPRESSION_LIST),
+    "streaming_suppression_list": (
+        stream_suppression.streaming_suppression_list,
+        audience_sql.SUPPRESSION_LIST,
+    ),
+    "suppression_reasons": (audience.suppression_reasons, audience_sql.SUPPRESSION_REASONS),
+    "flagged_orders": (audience.flagged_orders, audience_sql.FLAGGED_ORDERS),
+    "subscription_orders": (audience.subscription_orders, audience_sql.SUBSCRIPTION_ORDERS),
+    "excluded_orders": (audience.excluded_orders, audience_sql.EXCLUDED_ORDERS),
+    "consumer_orders": (audience.consumer_orders, audience_sql.CONSUMER_ORDERS),
+    "drop_excluded_orders": (audience.drop_excluded_orders, audience_sql.DROP_EXCLUDED_ORDERS),
+    "apply_suppression": (audience.apply_suppression, audience_sql.APPLY_SUPPRESSION),
+    "latest_snapshot": (audience.latest_snapshot, audience_sql.LATEST_SNAPSHOT),
+    "latest_contact": (audience.latest_contact, audience_sql.LATEST_CONTACT),
+    "dormant_high_value": (audience.dormant_high_value, audience_sql.DORMANT_HIGH_VALUE),
+    "emailable_customers": (audience.emailable_customers, audience_sql.EMAILABLE_CUSTOMERS),
+    "non_emailable_customers": (
+        audience.non_emailable_customers,
+        audience_sql.NON_EMAILABLE_CUSTOMERS,
+    ),
+    "random_sample": (audience.random_sample, audience_sql.RANDOM_SAMPLE),
+    "sampled_contacts": (audience.sampled_contacts, audience_sql.SAMPLED_CONTACTS),
+    "test_holdout_split": (audience.test_holdout_split, audience_sql.TEST_HOLDOUT_SPLIT),
+    "reactivation_audience": (audience.reactivation_audience, audience_sql.REACTIVATION_AUDIENCE),
+    "test_cell_export": (audience.test_cell_export, audience_sql.TEST_CELL_EXPORT),
+    "reactivation_funnel": (audience.reactivation_funnel, audience_sql.REACTIVATION_FUNNEL),
+}
+
+FOLDERS = ("sf0.001", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = CASES[name]
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, data_dir), duck(data_dir), sql)

@@ -7,6 +7,8 @@ fine for a test oracle but is exactly what the Spark jobs avoid.
 """
 
 # Fixed-model scores, deciles, sub-deciles and shares of every feature row.
+# Means of rounded values are taken over exact integer units (millionths of a
+# score, tenths of a share), as the Spark jobs do, so ties round the same way.
 _SCORED_CTES = """
 feats AS (
   SELECT *,
@@ -190,10 +192,13 @@ FROM scored"""
 CAMPAIGN_TIER = _with("SELECT customer_id, model_decile, campaign_tier FROM report")
 DECILE_PROFILE = _with(
     """SELECT model_decile, count(*)::BIGINT AS n_customers,
-  round_even(avg(predicted_score) * 1000, 0) / 1000 AS avg_score,
-  round_even(avg(base_score_contribution_pct) * 1000, 0) / 1000 AS avg_base_contrib,
-  round_even(avg(recent_behavior_contribution_pct) * 1000, 0) / 1000 AS avg_recency_contrib,
-  round_even(avg(momentum_contribution_pct) * 1000, 0) / 1000 AS avg_momentum_contrib
+  round_even(sum(u) / (count(u) * 1000000.0) * 1000, 0) / 1000 AS avg_score,
+  round_even(sum(round(base_score_contribution_pct * 10)::BIGINT)
+             / (count(base_score_contribution_pct) * 10.0) * 1000, 0) / 1000 AS avg_base_contrib,
+  round_even(sum(round(recent_behavior_contribution_pct * 10)::BIGINT)
+             / (count(recent_behavior_contribution_pct) * 10.0) * 1000, 0) / 1000 AS avg_recency_contrib,
+  round_even(sum(round(momentum_contribution_pct * 10)::BIGINT)
+             / (count(momentum_contribution_pct) * 10.0) * 1000, 0) / 1000 AS avg_momentum_contrib
 FROM scored WHERE model_decile IS NOT NULL GROUP BY model_decile ORDER BY model_decile"""
 )
 LIFT_TABLE = _with(

@@ -22,6 +22,9 @@ _CSV_OPTIONS = {
 }
 
 
+_NEVER = "\u0000"
+
+
 def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -38,9 +41,17 @@ def read_csv(
     """
     reader = spark.read.schema(schema)
     for k, v in _CSV_OPTIONS.items():
-        if k != "emptyValue":
+        if k not in ("emptyValue", "nullValue"):
             reader = reader.option(k, v)
-    return reader.option("emptyValue", "").option("mode", mode).csv(path)
+    # The parser already reads an unquoted empty field as NULL and a quoted one
+    # as an empty string; a null token that never occurs keeps Spark from
+    # turning the empty string into NULL as well.
+    return (
+        reader.option("nullValue", _NEVER)
+        .option("emptyValue", "")
+        .option("mode", mode)
+        .csv(path)
+    )
 
 
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None:

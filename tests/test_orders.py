@@ -8,54 +8,14 @@ from pyspark.sql import functions as F
 from tests.frames import assert_same_rows, duck, rows_of_spark
 from tierwise.operators.orders import daily_orders, latest_loads, merge_latest, on_time
 from tierwise.plans import orders as order_jobs
+from tierwise.plans import orders_sql
 from tierwise.plans.orders import reset_table, upsert_orders
 from tierwise.sources.tables import ORDER_HEADERS, read_table
 from tierwise.streaming import orders as stream_orders
 
-LATEST_ORDERS_SQL = """SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn
-  FROM order_headers) WHERE rn = 1"""
-
-DAILY_ORDERS_SQL = """WITH ok AS (
-  SELECT * FROM order_headers
-  WHERE order_date IS NOT NULL
-    AND epoch(loaded_at) < (epoch(order_date::TIMESTAMP) + 31 * 86400)
-), latest AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_date, order_id ORDER BY loaded_at DESC) AS rn
-    FROM ok) WHERE rn = 1
-)
-SELECT order_date, count(*)::BIGINT AS n_orders,
-  coalesce(sum(merchandise_amount + shipping_amount), 0)::DECIMAL(23, 2) AS order_value
-FROM latest GROUP BY order_date"""
-
-PURCHASE_FEATURES_SQL = """WITH dated AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn
-    FROM order_headers WHERE order_date IS NOT NULL) WHERE rn = 1
-), per AS (
-  SELECT enterprise_id,
-    max(CASE WHEN order_date BETWEEN DATE '2025-04-01' AND DATE '2025-04-30' THEN 1 ELSE 0 END) AS y1,
-    max(CASE WHEN order_date BETWEEN DATE '2024-04-01' AND DATE '2024-04-30' THEN 1 ELSE 0 END) AS y2,
-    max(CASE WHEN order_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31' THEN 1 ELSE 0 END) AS m1,
-    max(CASE WHEN order_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28' THEN 1 ELSE 0 END) AS m2,
-    max(CASE WHEN order_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31' THEN 1 ELSE 0 END) AS m3,
-    count(*) FILTER (WHERE order_date < DATE '2026-04-01') AS n,
-    sum(merchandise_amount + shipping_amount) FILTER (WHERE order_date < DATE '2026-04-01') AS v,
-    max(order_date) FILTER (WHERE order_date < DATE '2026-04-01') AS last_before,
-    max(CASE WHEN order_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-30' THEN 1 ELSE 0 END) AS label
-  FROM dated GROUP BY enterprise_id
-)
-SELECT c.enterprise_id,
-  coalesce(y1, 0)::INTEGER, coalesce(y2, 0)::INTEGER, coalesce(m1, 0)::INTEGER,
-  coalesce(m2, 0)::INTEGER, coalesce(m3, 0)::INTEGER, coalesce(n, 0)::BIGINT,
-  v::DECIMAL(23, 2), (DATE '2026-04-01' - last_before)::INTEGER, coalesce(label, 0)::INTEGER
-FROM (SELECT DISTINCT enterprise_id FROM customer_versions) c LEFT JOIN per USING (enterprise_id)"""
-
-
 def test_merge_matches_latest_load(spark, data_root):
     data_dir = f"{data_root}/odd"
-    assert_same_rows(order_jobs.merge_order_headers(spark, data_dir), duck(data_dir), LATEST_ORDERS_SQL)
+    assert_same_rows(order_jobs.merge_order_headers(spark, data_dir), duck(data_dir), orders_sql.CURRENT_ORDERS)
 
 
 def test_merge_ignores_batching_order_and_replays(spark, data_root):
@@ -82,17 +42,17 @@ def test_upsert_table_is_idempotent(spark, data_root):
 
 def test_purchase_features_match_sql(spark, data_root):
     data_dir = f"{data_root}/odd"
-    assert_same_rows(order_jobs.purchase_features(spark, data_dir), duck(data_dir), PURCHASE_FEATURES_SQL)
+    assert_same_rows(order_jobs.purchase_features(spark, data_dir), duck(data_dir), orders_sql.PURCHASE_FEATURES)
 
 
 def test_daily_orders_match_sql(spark, data_root):
     data_dir = f"{data_root}/odd"
     assert_same_rows(
-        stream_orders.streaming_daily_orders(spark, data_dir), duck(data_dir), DAILY_ORDERS_SQL
+        stream_orders.streaming_daily_orders(spark, data_dir), duck(data_dir), orders_sql.DAILY_ORDERS
     )
     batch = daily_orders(latest_loads(on_time(read_table(spark, data_dir, "order_headers")),
                                       ["order_date", "order_id"]))
-    assert_same_rows(batch, duck(data_dir), DAILY_ORDERS_SQL)
+    assert_same_rows(batch, duck(data_dir), orders_sql.DAILY_ORDERS)
 
 
 def test_on_time_cut_off_is_exclusive(spark):
@@ -124,3 +84,20 @@ def test_stream_restart_gives_the_same_table(spark, data_root, scratch_dir):
     spark.catalog.refreshTable(table)
     assert rows_of_spark(spark.table(table)) == rows_of_spark(latest_loads(loads))
     assert os.path.isdir(checkpoint)
+
+
+def test_ingest_keeps_one_clean_row_per_customer(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/odd"
+    clean = order_jobs.ingest_customer_features(spark, data_dir, scratch_dir)
+    assert_same_rows(clean, duck(data_dir), orders_sql.CLEAN_CUSTOMER_FEATURES)
+    raw = read_table(spark, data_dir, "customer_features").count()
+    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine").count()
+    distinct_valid_copies = raw - quarantined
+    assert clean.count() <= distinct_valid_copies
+
+
+def test_streamed_scores_match_sql(spark, data_root):
+    from tierwise.streaming.scoring import streaming_feature_scoring
+
+    data_dir = f"{data_root}/odd"
+    assert_same_rows(streaming_feature_scoring(spark, data_dir), duck(data_dir), orders_sql.STREAMED_SCORES)

@@ -9,7 +9,7 @@ fine for a test oracle but is exactly what the Spark jobs avoid.
 # Fixed-model scores, deciles, sub-deciles and shares of every feature row.
 # Means of rounded values are taken over exact integer units (millionths of a
 # score, tenths of a share), as the Spark jobs do, so ties round the same way.
-_SCORED_CTES = """
+SCORED_CTES = """
 feats AS (
   SELECT *,
     CASE WHEN isnan(base_propensity_score) THEN NULL ELSE base_propensity_score END::DOUBLE AS x0,
@@ -157,7 +157,7 @@ holdout_deciled AS (
 
 
 def _with(body: str, split: bool = False) -> str:
-    ctes = _SCORED_CTES + ("," + _SPLIT_CTES if split else "")
+    ctes = SCORED_CTES + ("," + _SPLIT_CTES if split else "")
     return f"WITH {ctes}\n{body}"
 
 

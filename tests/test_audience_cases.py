@@ -147,3 +147,18 @@ def test_audience_never_contains_suppressed(spark, data_root):
     aud = build.audience
     assert aud.join(build.suppressed, "enterprise_id", "left_semi").count() == 0
     assert aud.where(F.col("segment") == "H").count() == max(0, aud.count() - 40)
+
+
+def test_approximate_reason_counts_within_two_percent(spark, data_root):
+    from tierwise.plans import audience
+
+    for folder in ("sf0.01", "sf0.1", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        exact = {r[0]: r[1] for r in audience.suppression_reasons(spark, data_dir).collect()}
+        approx = {r[0]: r[1] for r in audience.approx_suppression_reasons(spark, data_dir).collect()}
+        assert set(exact) == set(approx)
+        for reason, n in exact.items():
+            if n >= 1000:
+                assert abs(approx[reason] - n) <= 0.02 * n
+            else:
+                assert approx[reason] == n

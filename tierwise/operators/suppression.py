@@ -188,40 +188,55 @@ def suppression_reasons(
     customers: DataFrame,
     orders: DataFrame,
     approximate: bool = False,
-    rsd: float = 0.005,
+    lg_config_k: int = 16,
     exact_below: int = 1000,
     **params,
 ) -> DataFrame:
     """Distinct customers per reason and in total ('any').
 
-    With ``approximate=True`` the counts come from HyperLogLog sketches
-    (``approx_count_distinct``, relative standard deviation ``rsd``), merged
-    map-side; any reason whose estimate is under ``exact_below`` is counted
-    exactly instead, so small counts are always exact.
+    With ``approximate=True`` each reason's ids are folded into a HyperLogLog
+    sketch (``hll_sketch_agg``, 2**lg_config_k buckets, about 0.4% relative
+    error at the default), built map-side and merged; the total is the union of
+    the four sketches, so no id is shuffled twice. Reasons whose estimate is
+    under ``exact_below`` are counted exactly instead, so small counts are
+    always exact.
     """
     spark = customers.sparkSession
     pairs = reason_ids(customers, orders, **params)
-    tagged = pairs.unionByName(pairs.select(F.lit("any").alias("reason"), "enterprise_id"))
-    order = F.array_position(F.array(*[F.lit(r) for r in (*REASONS, "any")]), F.col("reason"))
-    names = spark.createDataFrame([(r,) for r in (*REASONS, "any")], "reason string")
+    everything = (*REASONS, "any")
+    order = F.array_position(F.array(*[F.lit(r) for r in everything]), F.col("reason"))
+    names = spark.createDataFrame([(r,) for r in everything], "reason string")
+
+    def exact(rows: DataFrame, reasons) -> DataFrame:
+        per = rows.where(F.col("reason").isin(*reasons)).distinct()
+        counts = per.groupBy("reason").agg(F.count(F.lit(1)).alias("n_customers"))
+        if "any" in reasons:
+            total = rows.select("enterprise_id").distinct().agg(
+                F.lit("any").alias("reason"), F.count(F.lit(1)).alias("n_customers")
+            )
+            counts = counts.unionByName(total)
+        return counts
+
     if not approximate:
-        counts = tagged.distinct().groupBy("reason").agg(F.count(F.lit(1)).alias("n_customers"))
+        counts = exact(pairs, everything)
     else:
-        estimates = tagged.groupBy("reason").agg(
-            F.approx_count_distinct("enterprise_id", rsd).alias("n_customers")
+        sketches = pairs.groupBy("reason").agg(
+            F.hll_sketch_agg("enterprise_id", lg_config_k).alias("sketch")
         )
-        small = [
-            r["reason"]
-            for r in estimates.collect()
-            if r["n_customers"] < exact_below
-        ]
-        exact = (
-            tagged.where(F.col("reason").isin(*small))
-            .distinct()
-            .groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("n_customers"))
+        union = sketches.agg(
+            F.lit("any").alias("reason"), F.hll_union_agg("sketch").alias("sketch")
         )
-        counts = estimates.where(~F.col("reason").isin(*small)).unionByName(exact)
+        estimates = {
+            r["reason"]: int(r["n"])
+            for r in sketches.unionByName(union)
+            .select("reason", F.hll_sketch_estimate("sketch").alias("n"))
+            .collect()
+        }
+        small = [r for r in everything if estimates.get(r, 0) < exact_below]
+        rows = [(r, n) for r, n in estimates.items() if r not in small]
+        counts = spark.createDataFrame(rows, "reason string, n_customers bigint")
+        if small:
+            counts = counts.unionByName(exact(pairs, small))
     return (
         names.join(counts, "reason", "left")
         .select("reason", F.coalesce(F.col("n_customers"), F.lit(0)).cast("long").alias("n_customers"))

@@ -3,7 +3,16 @@
 import pytest
 
 from tests.frames import assert_same_rows, duck
-from tierwise.plans import audience, audience_sql, reports, scoring, scoring_sql, training
+from tierwise.plans import (
+    audience,
+    audience_sql,
+    orders,
+    orders_sql,
+    reports,
+    scoring,
+    scoring_sql,
+    training,
+)
 from tierwise.streaming import suppression as stream_suppression
 
 CASES = {
@@ -80,6 +89,13 @@ CASES = {
     "reactivation_audience": (audience.reactivation_audience, audience_sql.REACTIVATION_AUDIENCE),
     "test_cell_export": (audience.test_cell_export, audience_sql.TEST_CELL_EXPORT),
     "reactivation_funnel": (audience.reactivation_funnel, audience_sql.REACTIVATION_FUNNEL),
+    "reactivation_cell_balance": (
+        audience.reactivation_cell_balance,
+        audience_sql.REACTIVATION_CELL_BALANCE,
+    ),
+    "subdecile_profile": (scoring.subdecile_profile, scoring_sql.SUBDECILE_PROFILE),
+    "quarantine_report": (orders.quarantine_report, orders_sql.QUARANTINE_REPORT),
+    "purchase_features": (orders.purchase_features, orders_sql.PURCHASE_FEATURES),
 }
 
 FOLDERS = ("sf0.001", "odd")

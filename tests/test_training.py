@@ -114,3 +114,23 @@ def test_auc_counts_ties_half(spark):
     assert got["auc"] == pytest.approx(pairs / (len(pos) * len(neg)))
     one_class = spark.createDataFrame([(0.2, 1)], "score double, purchased_in_campaign int")
     assert roc_auc(one_class).first()["auc"] is None
+
+
+def test_trained_model_meets_quality_and_scores_consistently(spark, data_root, scratch_dir):
+    from tierwise.plans import training as jobs
+    from tierwise.sources.model_table import load_model
+
+    data_dir = f"{data_root}/sf0.1"
+    lift = jobs.trained_lift_table(spark, data_dir, scratch_dir)
+    auc = spark.read.parquet(f"{scratch_dir}/report/roc_auc").first()["auc"]
+    assert auc >= 0.60
+    model = load_model(spark, f"{scratch_dir}/model")
+    assert model.features == FEATURES and all(v is not None for v in model.lower)
+    rows = lift.collect()
+    assert 1 <= len(rows) <= 10
+    assert sum(r["n_customers"] for r in rows) <= spark.read.parquet(
+        f"{data_dir}/customer_features.parquet"
+    ).count()
+    ranking = spark.read.parquet(f"{scratch_dir}/report/coefficient_ranking").collect()
+    coefs = [r["coefficient"] for r in sorted(ranking, key=lambda r: r["coefficient_rank"])]
+    assert coefs == sorted(coefs, reverse=True)

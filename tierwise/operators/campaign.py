@@ -159,6 +159,27 @@ def decile_profile(scored: DataFrame) -> DataFrame:
     )
 
 
+def subdecile_profile(scored: DataFrame) -> DataFrame:
+    """Per sub-decile: customers and the score range, best sub-decile first.
+
+    Sub-decile ``d_1`` must hold the highest scores of decile ``d``, and score
+    ranges of different sub-deciles must not overlap.
+    """
+    suffix = F.split(F.col("model_subdecile"), "_").getItem(1).cast("int")
+    return (
+        scored.where(F.col("model_subdecile").isNotNull())
+        .groupBy("model_decile", "model_subdecile")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.min("predicted_score").alias("min_score"),
+            F.max("predicted_score").alias("max_score"),
+            F.first(suffix).alias("__suffix"),
+        )
+        .orderBy("model_decile", "__suffix")
+        .drop("__suffix")
+    )
+
+
 def lift_by_decile(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """Per decile conversion and lift against the measured population rate.
 

@@ -106,7 +106,7 @@ def apply_suppression(rows: DataFrame, suppressed: DataFrame) -> DataFrame:
     )
 
 
-def dormant_high_value(
+def qualified_groups(
     kept_orders: DataFrame,
     as_of: dt.date | str,
     min_orders: int = MIN_ORDERS,
@@ -114,13 +114,7 @@ def dormant_high_value(
     from_months: int = DORMANT_FROM_MONTHS,
     to_months: int = DORMANT_TO_MONTHS,
 ) -> DataFrame:
-    """(enterprise_id, email_address, lifetime_value) groups that qualify.
-
-    Every row counts as an order, repeated loads included; value sums
-    merchandise plus shipping over rows where both are present; the last order
-    date must lie between ``as_of`` minus ``from_months`` and minus
-    ``to_months`` months, both inclusive (month arithmetic clamps to month end).
-    """
+    """Qualifying (customer, e-mail) groups with their order count and last order date."""
     as_of_col = F.lit(as_of).cast("date")
     value = F.col("merchandise_amount") + F.col("shipping_amount")
     groups = kept_orders.groupBy("enterprise_id", "email_address").agg(
@@ -134,9 +128,52 @@ def dormant_high_value(
         & F.col("last_order").between(
             F.add_months(as_of_col, -from_months), F.add_months(as_of_col, -to_months)
         )
+    )
+
+
+def dormant_high_value(
+    kept_orders: DataFrame,
+    as_of: dt.date | str,
+    min_orders: int = MIN_ORDERS,
+    min_value: float = MIN_VALUE,
+    from_months: int = DORMANT_FROM_MONTHS,
+    to_months: int = DORMANT_TO_MONTHS,
+) -> DataFrame:
+    """(enterprise_id, email_address, lifetime_value) groups that qualify.
+
+    Every row counts as an order, repeated loads included; value sums
+    merchandise plus shipping over rows where both are present; the last order
+    date must lie between ``as_of`` minus ``from_months`` and minus
+    ``to_months`` months, both inclusive (month arithmetic clamps to month end).
+    """
+    return qualified_groups(
+        kept_orders, as_of, min_orders, min_value, from_months, to_months
     ).select("enterprise_id", "email_address", "lifetime_value")
 
 
+def cell_balance(audience: DataFrame, groups: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per audience cell: customers, mean lifetime value and mean days since the last order.
+
+    A customer's value sums its qualifying (customer, e-mail) groups and its
+    last order is the latest among them; both cells should look alike.
+    """
+    per_customer = groups.groupBy("enterprise_id").agg(
+        F.sum("lifetime_value").alias("value"), F.max("last_order").alias("last_order")
+    )
+    days = F.datediff(F.lit(as_of).cast("date"), F.col("last_order"))
+    return (
+        audience.select("enterprise_id", "segment")
+        .join(per_customer, "enterprise_id", "left")
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg(F.col("value").cast("double")).alias("avg_lifetime_value"),
+            F.avg(days).alias("avg_days_since_last_order"),
+        )
+        .orderBy(F.col("segment").desc())
+    )
+
+
 def latest_snapshot(safelist: DataFrame, date_col: str = "file_date") -> DataFrame:
     """Rows of the newest file only.
 

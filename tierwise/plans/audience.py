@@ -182,9 +182,13 @@ class AudienceBuild:
     def unsuppressed_rows(self) -> DataFrame:
         return rx.apply_suppression(self.kept_rows, self.suppressed)
 
+    @property
+    def groups(self) -> DataFrame:
+        return rx.qualified_groups(self.unsuppressed_rows, self.as_of)
+
     @property
     def qualified(self) -> DataFrame:
-        return rx.dormant_high_value(self.unsuppressed_rows, self.as_of)
+        return self.groups.select("enterprise_id", "email_address", "lifetime_value")
 
     @property
     def emailable(self) -> DataFrame:
@@ -292,3 +296,9 @@ def reactivation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         counts = row if counts is None else counts.unionByName(row)
     return counts.orderBy("stage_order")
+
+
+def reactivation_cell_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test cell against holdout: size, mean lifetime value, mean days since the last order."""
+    build = AudienceBuild(spark, data_dir)
+    return rx.cell_balance(build.audience, build.groups, build.as_of)

@@ -82,3 +82,19 @@ def quarantine_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/quarantine").groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows per outcome of ingest: 'clean' customers, 'invalid' and 'conflicting' rows."""
+    raw = spark.read.schema(CUSTOMER_FEATURES).parquet(f"{data_dir}/customer_features.parquet")
+    clean, quarantine = split_clean_and_quarantine(raw)
+    counts = quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).unionByName(
+        clean.agg(F.lit("clean").alias("reason"), F.count(F.lit(1)).alias("rows"))
+    )
+    names = spark.createDataFrame([("clean",), ("invalid",), ("conflicting",)], "reason string")
+    order = F.array_position(F.array(F.lit("clean"), F.lit("invalid"), F.lit("conflicting")), F.col("reason"))
+    return (
+        names.join(counts, "reason", "left")
+        .select("reason", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+        .orderBy(order)
+    )

@@ -66,6 +66,17 @@ CLEAN_CUSTOMER_FEATURES = """WITH marked AS (
 single AS (SELECT customer_id FROM valid GROUP BY customer_id HAVING count(*) = 1)
 SELECT valid.* FROM valid JOIN single USING (customer_id)"""
 
+# Feature rows per ingest outcome: clean customers, invalid rows, conflicting rows.
+QUARANTINE_REPORT = CLEAN_CUSTOMER_FEATURES.split("), valid AS")[0] + """),
+valid AS (SELECT DISTINCT * EXCLUDE (ok) FROM marked WHERE ok),
+per AS (SELECT customer_id, count(*) AS n FROM valid GROUP BY customer_id)
+SELECT reason, rows FROM (
+  SELECT 'clean' AS reason, count(*)::BIGINT AS rows, 1 AS o FROM per WHERE n = 1
+  UNION ALL SELECT 'invalid', count(*)::BIGINT, 2 FROM marked WHERE NOT ok
+  UNION ALL SELECT 'conflicting', count(*)::BIGINT, 3 FROM marked
+    WHERE ok AND customer_id IN (SELECT customer_id FROM per WHERE n > 1)
+) ORDER BY o"""
+
 # Row-level scores and driver shares, without deciles.
 STREAMED_SCORES = (
     "WITH "

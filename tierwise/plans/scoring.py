@@ -226,3 +226,7 @@ def validation_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile 1's figures from the post-campaign validation table."""
     return campaign.lift_headline(validate_campaign(spark, data_dir))
 
+
+
+def subdecile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign.subdecile_profile(scored_customers(spark, data_dir))

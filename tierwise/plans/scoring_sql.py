@@ -549,3 +549,10 @@ def _profile_sql() -> str:
 
 
 FEATURE_PROFILE = _profile_sql()
+SUBDECILE_PROFILE = _with(
+    """SELECT model_decile, model_subdecile, count(*)::BIGINT AS n_customers,
+  min(predicted_score) AS min_score, max(predicted_score) AS max_score
+FROM scored WHERE model_subdecile IS NOT NULL
+GROUP BY model_decile, model_subdecile
+ORDER BY model_decile, split_part(model_subdecile, '_', 2)::INTEGER"""
+)

@@ -24,7 +24,8 @@ from tierwise.operators.training import (
     stratified_split as split_rows,
 )
 from tierwise.sources.files import read_parquet_folder
-from tierwise.sources.model_table import model_frame, save_model
+from tierwise.operators.campaign import lift_by_decile, score_customers
+from tierwise.sources.model_table import load_model, model_frame, save_model
 from tierwise.sources.storage import work_dir
 from tierwise.sources.tables import Warehouse
 
@@ -169,3 +170,21 @@ def train_model(spark: SparkSession, data_dir: str, output_path: str | None = No
         rows.unpersist()
     save_model(spark, model, f"{out}/model")
     return read_parquet_folder(spark, f"{out}/model").orderBy("position")
+
+
+def trained_lift_table(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Train, save and reload the model, then score every customer with it.
+
+    Returns the in-sample lift table (per decile: customers, converters, mean
+    score, rate and lift against the measured rate) of the trained model's
+    scores, with features clipped to the bounds stored in the model table,
+    for comparison with the fixed planning model's lift table.
+    """
+    out = output_path or work_dir(spark, "trained_model")
+    train_model(spark, data_dir, out)
+    model = load_model(spark, f"{out}/model")
+    features = Warehouse(spark, data_dir).customer_features
+    scored = score_customers(features, model, clip_features=True, carry=[LABEL])
+    return lift_by_decile(scored)

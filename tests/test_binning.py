@@ -157,3 +157,20 @@ def test_approx_deciles_stay_within_one(spark):
     assert all(abs(r["d"] - exact[r["id"]]) <= 1 for r in approx)
     ties = df.withColumn("d", F.lit(1))
     assert ties.count() == 5000
+
+
+def test_oversized_buckets_are_cut_again(spark):
+    from tierwise.operators.ranking import ranked_values
+
+    values = [float((i * 7919) % 10007) for i in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    ranked = ranked_values(df, ["x"], buckets=4)
+    try:
+        srt = sorted(values)
+        ranks = [0, 1, 4999, 5000, 12345, 19999]
+        got = ranked.values_at({"x": ranks})
+        coarse = ranked.rows_at({"x": ranks}, max_bucket_values=50, fanout=4)
+        assert [got[("x", r)] for r in ranks] == [srt[r] for r in ranks]
+        assert [coarse[("x", r)]["value"] for r in ranks] == [srt[r] for r in ranks]
+    finally:
+        ranked.unpersist()

@@ -57,13 +57,21 @@ def holdout_decile_table(binned: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, score_col: str = "score", label: str = LABEL) -> DataFrame:
+# Bucket width for probability scores when every distinct score must be ranked.
+AUC_GRID = 1.0 / 65536
+
+
+def roc_auc(
+    scored: DataFrame, score_col: str = "score", label: str = LABEL, probabilities: bool = True
+) -> DataFrame:
     """Exact area under the ROC curve; tied scores count one half.
 
     AUC = sum over positives of (negatives scoring lower + half the negatives
     scoring the same) / (positives * negatives), from one histogram of scores
     with exact running counts of negatives. The sum is kept in exact integers
     (twice the count, as a 38-digit decimal) until the final division.
+    Probability scores are bucketed on a fine fixed grid, so each window
+    partition only holds scores within 1/65536 of each other.
     """
     rows = scored.where(F.col(score_col).isNotNull() & F.col(label).isNotNull())
     y = F.col(label)
@@ -71,6 +79,7 @@ def roc_auc(scored: DataFrame, score_col: str = "score", label: str = LABEL) ->
         rows,
         [score_col],
         weights={"pos": (y == 1).cast("long"), "neg": (y == 0).cast("long")},
+        grid={score_col: AUC_GRID} if probabilities else None,
     )
     frame = ranked.frame
     ranked.unpersist()

@@ -72,21 +72,30 @@ class RankedValues:
             before += n
         return out
 
-    def _ranked(self, hist: DataFrame, keep_bucket: bool = False) -> DataFrame:
-        spark = hist.sparkSession
+    def _ranked(self, hist: DataFrame) -> DataFrame:
+        """Every histogram row with exact running totals below it.
+
+        Bucket offsets come from a window over the bucket totals (at most one
+        row per bucket and column, broadcast), and running totals within a
+        bucket from a window partitioned by (column, bucket).
+        """
         measures = ["n", *self.weights]
-        rows = []
-        for col, buckets in self.totals.items():
-            before = {m: 0 for m in measures}
-            for bucket, n, _, sums in buckets:
-                rows.append((col, bucket, *[before[m] for m in measures]))
-                before["n"] += n
-                for w in self.weights:
-                    before[w] += sums.get(w, 0)
-        schema = "column_name string, bucket int, " + ", ".join(
-            f"o_{m} long" for m in measures
+        totals = hist.groupBy("column_name", "bucket").agg(
+            *[F.sum(m).alias(f"t_{m}") for m in measures]
+        )
+        before_bucket = (
+            Window.partitionBy("column_name")
+            .orderBy("bucket")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        offsets = totals.select(
+            "column_name",
+            "bucket",
+            *[
+                F.coalesce(F.sum(f"t_{m}").over(before_bucket), F.lit(0)).alias(f"o_{m}")
+                for m in measures
+            ],
         )
-        offsets = spark.createDataFrame(rows, schema)
         before_value = (
             Window.partitionBy("column_name", "bucket")
             .orderBy("value")
@@ -94,7 +103,6 @@ class RankedValues:
         )
         return hist.join(F.broadcast(offsets), ["column_name", "bucket"]).select(
             "column_name",
-            *(["bucket"] if keep_bucket else []),
             "value",
             *measures,
             *[
@@ -110,42 +118,124 @@ class RankedValues:
         """Every distinct value with ``n``, ``n_below`` and each weight and its ``_below``."""
         return self._ranked(self.hist)
 
-    def rows_at(self, requests: Mapping[str, Iterable[int]]) -> dict[tuple[str, int], dict]:
+    def _refine(self, part: DataFrame, lo_rank: int, ranks, limit: int, fanout: int):
+        """Cut an oversized bucket at approximate quantiles of its distinct values.
+
+        Returns (piece, offset, ranks) triples whose pieces each hold at most
+        ``limit`` distinct values (or a single value), reading only the persisted
+        histogram rows of that bucket.
+        """
+        probs = [i / fanout for i in range(1, fanout)]
+        cuts = part.agg(F.percentile_approx("value", probs, 10 * fanout)).first()[0]
+        sub = (
+            Bucketizer(
+                splits=_cut_splits(cuts), inputCol="value", outputCol="__sub", handleInvalid="keep"
+            )
+            .transform(part)
+            .withColumn("__sub", F.col("__sub").cast("int"))
+        )
+        totals = sorted(
+            (int(r["__sub"]), int(r["t"]), int(r["d"]))
+            for r in sub.groupBy("__sub")
+            .agg(F.sum("n").alias("t"), F.count(F.lit(1)).alias("d"))
+            .collect()
+        )
+        out = []
+        start = lo_rank
+        for b, n, d in totals:
+            inside = [r for r in ranks if start <= r < start + n]
+            if inside:
+                piece = sub.where(F.col("__sub") == F.lit(b)).drop("__sub")
+                if d > limit and len(totals) > 1:
+                    out += self._refine(piece, start, inside, limit, fanout)
+                else:
+                    out.append((piece, start, inside))
+            start += n
+        return out
+
+    def rows_at(
+        self,
+        requests: Mapping[str, Iterable[int]],
+        max_bucket_values: int = 2_000_000,
+        fanout: int = 256,
+    ) -> dict[tuple[str, int], dict]:
         """Histogram rows holding the given 0-based ranks, keyed by (column, rank).
 
         Each result carries ``value``, ``n`` and ``n_below``. The bucket of each
         rank is known from the bucket totals, so only those buckets are ranked,
-        and only the matching rows (one per requested rank) reach the driver.
-        The requests travel as a small broadcast table (one row per rank).
+        in one window partitioned by bucket, and only the matching rows (one per
+        requested rank) reach the driver. A bucket with more than
+        ``max_bucket_values`` distinct values is cut again first, so no window
+        partition grows with the data.
         """
-        targets = []
-        for col, ranks in requests.items():
-            offs = self._offsets(col)
-            starts = [o[1] for o in offs]
-            for r in sorted({int(r) for r in ranks}):
-                i = bisect_right(starts, r) - 1
-                if i < 0 or r >= offs[i][1] + offs[i][2]:
-                    continue
-                targets.append((col, offs[i][0], r))
-        if not targets:
-            return {}
         spark = self.hist.sparkSession
-        wanted = spark.createDataFrame(
-            targets, "column_name string, bucket int, rank long"
-        )
-        buckets = wanted.select("column_name", "bucket").distinct()
-        subset = self.hist.join(F.broadcast(buckets), ["column_name", "bucket"])
-        ranked = self._ranked(subset, keep_bucket=True)
-        hits = ranked.join(F.broadcast(wanted), ["column_name", "bucket"]).where(
-            (F.col("n_below") <= F.col("rank")) & (F.col("n_below") + F.col("n") > F.col("rank"))
-        )
+        simple, refined = [], []
+        for col, ranks in requests.items():
+            ranks = sorted({int(r) for r in ranks})
+            start = 0
+            for bucket, n, d, _ in self.totals.get(col, []):
+                inside = [r for r in ranks if start <= r < start + n]
+                if inside:
+                    if d > max_bucket_values:
+                        part = self.hist.where(
+                            (F.col("column_name") == F.lit(col)) & (F.col("bucket") == F.lit(bucket))
+                        ).select("value", "n")
+                        for piece, offset, sub_ranks in self._refine(
+                            part, start, inside, max_bucket_values, fanout
+                        ):
+                            refined.append((col, piece, offset, sub_ranks))
+                    else:
+                        simple += [(col, bucket, start, r) for r in inside]
+                start += n
+        frames = []
+        if simple:
+            wanted = spark.createDataFrame(
+                simple, "column_name string, bucket int, offset long, rank long"
+            )
+            buckets = wanted.select("column_name", "bucket", "offset").distinct()
+            within = (
+                Window.partitionBy("column_name", "bucket")
+                .orderBy("value")
+                .rowsBetween(Window.unboundedPreceding, -1)
+            )
+            ranked = self.hist.join(F.broadcast(buckets), ["column_name", "bucket"]).select(
+                "column_name",
+                "bucket",
+                "value",
+                "n",
+                (F.col("offset") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("n_below"),
+            )
+            frames.append(
+                ranked.join(F.broadcast(wanted.drop("offset")), ["column_name", "bucket"])
+                .where(
+                    (F.col("n_below") <= F.col("rank"))
+                    & (F.col("n_below") + F.col("n") > F.col("rank"))
+                )
+                .select("column_name", "rank", "value", "n", "n_below")
+            )
+        for col, piece, offset, sub_ranks in refined:
+            # One refined piece holds at most max_bucket_values distinct values,
+            # so ranking it in a single window partition is bounded.
+            ordered = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+            wanted = spark.createDataFrame([(r,) for r in sub_ranks], "rank long")
+            ranked = piece.select(
+                "value",
+                "n",
+                (F.lit(offset) + F.coalesce(F.sum("n").over(ordered), F.lit(0))).alias("n_below"),
+            )
+            frames.append(
+                ranked.join(F.broadcast(wanted), (F.col("n_below") <= F.col("rank"))
+                            & (F.col("n_below") + F.col("n") > F.col("rank")))
+                .select(F.lit(col).alias("column_name"), "rank", "value", "n", "n_below")
+            )
         out: dict[tuple[str, int], dict] = {}
-        for row in hits.select("column_name", "rank", "value", "n", "n_below").collect():
-            out[(row["column_name"], int(row["rank"]))] = {
-                "value": row["value"],
-                "n": row["n"],
-                "n_below": row["n_below"],
-            }
+        for frame in frames:
+            for row in frame.collect():
+                out[(row["column_name"], int(row["rank"]))] = {
+                    "value": row["value"],
+                    "n": row["n"],
+                    "n_below": row["n_below"],
+                }
         return out
 
     def values_at(self, requests: Mapping[str, Iterable[int]]) -> dict[tuple[str, int], float]:

@@ -106,6 +106,37 @@ def apply_suppression(rows: DataFrame, suppressed: DataFrame) -> DataFrame:
     )
 
 
+def order_stage_counts(
+    orders: DataFrame,
+    excluded: DataFrame,
+    suppressed: DataFrame,
+    codes: Sequence[str] = EXCLUDED_SOURCES,
+) -> DataFrame:
+    """Order rows surviving each exclusion step, counted in one pass.
+
+    One row: all rows, consumer-channel rows, those not excluded, and those
+    whose customer is not suppressed. The exclusion lists are distinct ids, so
+    the left joins that flag rows never multiply them.
+    """
+    flagged = orders.join(
+        excluded.select("order_id").distinct().withColumn("__excluded", F.lit(True)),
+        "order_id",
+        "left",
+    ).join(
+        suppressed.select("enterprise_id").distinct().withColumn("__suppressed", F.lit(True)),
+        "enterprise_id",
+        "left",
+    )
+    consumer = F.col("order_source").isNotNull() & ~F.col("order_source").isin(*codes)
+    kept = consumer & F.col("__excluded").isNull()
+    return flagged.agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.count_if(consumer).alias("consumer_rows"),
+        F.count_if(kept).alias("kept_rows"),
+        F.count_if(kept & F.col("__suppressed").isNull()).alias("unsuppressed_rows"),
+    )
+
+
 def qualified_groups(
     kept_orders: DataFrame,
     as_of: dt.date | str,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tierwise.operators import reactivation as rx
 from tierwise.operators import suppression as sx
 from tierwise.sources.files import write_csv
-from tierwise.sources.storage import replace_table, work_dir
+from tierwise.sources.storage import checkpoint_root, replace_table, work_dir
 from tierwise.sources.tables import Warehouse
 
 # Reference date of the warehouse extract: dormancy windows count back from it.
@@ -184,7 +184,17 @@ class AudienceBuild:
 
     @property
     def groups(self) -> DataFrame:
-        return rx.qualified_groups(self.unsuppressed_rows, self.as_of)
+        """Qualifying (customer, e-mail) groups, checkpointed once.
+
+        Every later stage (emailable, candidates, sample, contacts, cells)
+        reads this small result instead of re-running the order pipeline, and
+        the checkpoint cuts that long lineage.
+        """
+        checkpoint_root(self.wh.spark)
+        return self._memo(
+            "groups",
+            lambda: rx.qualified_groups(self.unsuppressed_rows, self.as_of).checkpoint(eager=True),
+        )
 
     @property
     def qualified(self) -> DataFrame:
@@ -277,11 +287,23 @@ def reactivation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, customers and contacts survive each stage of the audience build."""
     b = AudienceBuild(spark, data_dir)
     audience = b.audience
+    orders = rx.order_stage_counts(b.wh.order_headers, excluded_order_ids(b.wh), b.suppressed)
+    order_stages = ["order_rows", "consumer_rows", "kept_rows", "unsuppressed_rows"]
+    counts = orders.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i + 1).alias("stage_order"),
+                        F.lit(name).alias("stage"),
+                        F.col(name).cast("long").alias("n"),
+                    )
+                    for i, name in enumerate(order_stages)
+                ]
+            )
+        ).alias("s")
+    ).select("s.*")
     stages = [
-        ("order_rows", b.wh.order_headers),
-        ("consumer_rows", b.consumer_rows),
-        ("kept_rows", b.kept_rows),
-        ("unsuppressed_rows", b.unsuppressed_rows),
         ("qualified_pairs", b.qualified),
         ("qualified_customers", b.qualified.select("enterprise_id").distinct()),
         ("emailable", b.emailable),
@@ -289,12 +311,11 @@ def reactivation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         ("test_cell", audience.where(F.col("segment") == "T")),
         ("holdout_cell", audience.where(F.col("segment") == "H")),
     ]
-    counts = None
-    for i, (name, frame) in enumerate(stages, start=1):
+    for i, (name, frame) in enumerate(stages, start=len(order_stages) + 1):
         row = frame.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), F.col("n").cast("long")
         )
-        counts = row if counts is None else counts.unionByName(row)
+        counts = counts.unionByName(row)
     return counts.orderBy("stage_order")
 
 

@@ -90,51 +90,68 @@ def stratified_split(
     """Exact seeded stratified split; adds ``split`` ('train' or 'holdout').
 
     Within each class rows are ordered by the hex MD5 of ``seed:split:id``, then
-    by the other columns in table order; the first quota rows are the holdout.
-    The order survives repartitioning and re-execution, unlike ``randomSplit``,
-    and the sizes are exact, unlike ``sampleBy``.
-
-    Exact ranks are computed without a global sort: identical rows are first
-    counted once (a repeated row never makes a hot task), rows are bucketed by
-    the leading hex digits of the key, bucket offsets (at most
-    ``classes * 16**3`` rows) are broadcast, and a window within each
-    (class, bucket) finishes the ranking.
+    by the other columns in table order (NULLs last); the first quota rows are
+    the holdout. The order survives repartitioning and re-execution, unlike
+    ``randomSplit``, and the sizes are exact, unlike ``sampleBy``.
+
+    No global sort: identical rows are counted once (a repeated row never
+    makes a hot task), rows are bucketed by the leading hex digits of the key,
+    and the bucket totals (at most ``classes * 16**3`` rows) tell the driver
+    in which bucket each class's quota ends. Buckets before it are holdout,
+    buckets after it are train, and only the rows of that one boundary bucket
+    per class are ranked by a window.
     """
-    sizes = {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
-    plan = split_quotas(sizes, fraction)
     cols = df.columns
     others = [c for c in cols if c not in (id_col, label)]
     keyed = df.withColumn("__key", seeded_key(id_col, seed, "split"))
-    distinct = keyed.groupBy("__key", *cols).agg(F.count(F.lit(1)).alias("__copies"))
-    distinct = distinct.withColumn("__bucket", F.substring("__key", 1, _KEY_PREFIX))
-    totals = distinct.groupBy(label, "__bucket").agg(F.sum("__copies").alias("__t"))
-    before_bucket = (
-        Window.partitionBy(label).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    distinct = (
+        keyed.groupBy("__key", *cols)
+        .agg(F.count(F.lit(1)).alias("__copies"))
+        .withColumn("__bucket", F.substring("__key", 1, _KEY_PREFIX))
     )
-    offsets = totals.select(
-        label, "__bucket", F.coalesce(F.sum("__t").over(before_bucket), F.lit(0)).alias("__off")
+    totals: dict[int, list[tuple[str, int]]] = {}
+    for r in distinct.groupBy(label, "__bucket").agg(F.sum("__copies").alias("t")).collect():
+        totals.setdefault(int(r[0]), []).append((r[1], int(r[2])))
+    plan = split_quotas({c: sum(t for _, t in b) for c, b in totals.items()}, fraction)
+
+    boundary: dict[int, tuple[str, int]] = {}
+    for c, buckets in totals.items():
+        quota, before = plan.quotas[c], 0
+        for bucket, t in sorted(buckets):
+            if before + t > quota:
+                boundary[c] = (bucket, before)
+                break
+            before += t
+        else:
+            boundary[c] = ("~", before)
+
+    def per_class(values: dict[int, object], default) -> F.Column:
+        expr = None
+        for c, v in values.items():
+            cond = F.col(label) == F.lit(c)
+            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+        return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+    edge = per_class({c: b for c, (b, _) in boundary.items()}, "~")
+    offset = per_class({c: o for c, (_, o) in boundary.items()}, 0)
+    quota = per_class(plan.quotas, 0)
+    at_edge = F.col("__bucket") == edge
+    decided = distinct.where(~at_edge).withColumn(
+        "__holdout", F.when(F.col("__bucket") < edge, F.col("__copies")).otherwise(F.lit(0))
     )
     within = (
-        Window.partitionBy(label, "__bucket")
+        Window.partitionBy(label)
         .orderBy("__key", id_col, *[F.col(c).asc_nulls_last() for c in others])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    quota = None
-    for c, q in plan.quotas.items():
-        cond = F.col(label) == F.lit(c)
-        quota = F.when(cond, F.lit(q)) if quota is None else quota.when(cond, F.lit(q))
-    quota = quota.otherwise(F.lit(0)) if quota is not None else F.lit(0)
-    ranked = (
-        distinct.join(F.broadcast(offsets), [label, "__bucket"])
-        .withColumn(
-            "__before", F.col("__off") + F.coalesce(F.sum("__copies").over(within), F.lit(0))
-        )
-        .withColumn(
-            "__holdout",
-            F.least(F.greatest(quota - F.col("__before"), F.lit(0)), F.col("__copies")),
-        )
-    )
-    out = ranked.select(
+    ranked = distinct.where(at_edge).withColumn(
+        "__before", offset + F.coalesce(F.sum("__copies").over(within), F.lit(0))
+    ).withColumn(
+        "__holdout",
+        F.least(F.greatest(quota - F.col("__before"), F.lit(0)), F.col("__copies")),
+    ).drop("__before")
+    both = decided.unionByName(ranked)
+    out = both.select(
         *cols,
         "__holdout",
         F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias("__copy"),

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every job with a plain-SQL statement returns the same rows as DuckDB on the same tables."""
 
 import pytest
 
@@ -103,7 +103,7 @@ FOLDERS = ("sf0.001", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_sql_statement(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)

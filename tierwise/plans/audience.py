@@ -19,7 +19,7 @@ from tierwise.sources.files import write_csv
 from tierwise.sources.storage import checkpoint_root, replace_table, work_dir
 from tierwise.sources.tables import Warehouse
 
-# Reference date of the warehouse extract: dormancy windows count back from it.
+# Date of the warehouse extract: dormancy windows count back from it.
 AS_OF = dt.date(2026, 8, 1)
 SUPPRESSION_TABLE = "dm_suppression"
 AUDIENCE_TABLE = "vip_reactivation"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order-history and ingest jobs, used by tests."""
+"""Plain-SQL statements (DuckDB dialect) of the order-history and ingest jobs, used by tests."""
 
 from tierwise.plans.scoring_sql import SCORED_CTES
 

@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the scoring, report and holdout jobs.
+"""Plain-SQL statements (DuckDB dialect) of the scoring, report and holdout jobs.
 
 Each constant is a complete query over the warehouse tables registered as
 views under their own names, restating the Spark jobs in plain SQL so tests
 can compare both. Deciles use ``rank()`` over the whole population, which is
-fine for a test oracle but is exactly what the Spark jobs avoid.
+fine for small test tables but is exactly what the Spark jobs avoid.
 """
 
 # Fixed-model scores, deciles, sub-deciles and shares of every feature row.

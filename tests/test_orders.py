@@ -101,3 +101,19 @@ def test_streamed_scores_match_sql(spark, data_root):
 
     data_dir = f"{data_root}/odd"
     assert_same_rows(streaming_feature_scoring(spark, data_dir), duck(data_dir), orders_sql.STREAMED_SCORES)
+
+
+def test_daily_stream_restart_gives_the_same_totals(spark, data_root, scratch_dir):
+    src = f"{scratch_dir}/src"
+    loads = read_table(spark, f"{data_root}/odd", "order_headers")
+    loads.repartition(3).write.parquet(f"{src}/order_headers.parquet")
+    checkpoint, log = f"{scratch_dir}/checkpoint", f"{scratch_dir}/log"
+    first = stream_orders.start_daily_orders(
+        spark, src, checkpoint, log, max_files_per_trigger=1, available_now=False, interval="1 day"
+    )
+    while first.lastProgress is None:
+        first.awaitTermination(timeout=0.5)
+    first.stop()
+    stream_orders.start_daily_orders(spark, src, checkpoint, log, max_files_per_trigger=1).awaitTermination()
+    want = daily_orders(latest_loads(on_time(loads), ["order_date", "order_id"]))
+    assert rows_of_spark(stream_orders.daily_totals(spark, log)) == rows_of_spark(want)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.operators.orders import daily_orders, latest_loads, merge_latest, on_time
+from tierwise.operators.orders import daily_orders, latest_loads, on_time
 from tierwise.plans.orders import reset_table, upsert_orders
-from tierwise.sources.storage import fresh_table, replace_table, work_dir
+from tierwise.sources.storage import fresh_table, work_dir
 from tierwise.sources.streams import read_table_stream
 from tierwise.sources.tables import Warehouse
 
 STREAM_ORDERS_TABLE = "current_orders_stream"
-DAILY_STATE_TABLE = "daily_order_loads"
-DAILY_TABLE = "daily_orders"
 LATENESS_DAYS = 30
 
 
@@ -62,43 +60,49 @@ def start_daily_orders(
     spark: SparkSession,
     data_dir: str,
     checkpoint: str,
-    state_table: str = DAILY_STATE_TABLE,
-    table: str = DAILY_TABLE,
+    log_path: str,
     lateness_days: int = LATENESS_DAYS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Maintain daily order counts and value from the order stream.
+    """Append every on-time order load to a Parquet log partitioned by order date.
 
     A load counts only when it arrives before the end of its order date plus
-    ``lateness_days`` (UTC); later loads are dropped, which closes each day
-    for good. Per (order_date, order_id) the latest on-time load is kept in
-    ``state_table``; ``table`` holds one row per order date.
+    ``lateness_days`` (UTC); later loads are dropped, which closes each day for
+    good. The test is per row, so it does not depend on arrival order (an
+    event-time watermark would also drop on-time loads that arrive after much
+    newer ones). The stream is stateless and the file sink with its
+    checkpoint is exactly-once, so a micro-batch costs only its own rows.
     """
-    stream = read_table_stream(spark, data_dir, "order_headers", max_files_per_trigger)
-    keys = ["order_date", "order_id"]
+    stream = on_time(
+        read_table_stream(spark, data_dir, "order_headers", max_files_per_trigger), lateness_days
+    )
+    writer = (
+        stream.writeStream.format("parquet")
+        .option("path", log_path)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("order_date")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval
+    )
+    return writer.start()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        loads = latest_loads(on_time(batch, lateness_days), keys)
-        current = session.table(state_table) if session.catalog.tableExists(state_table) else None
-        state = replace_table(merge_latest(current, loads, keys), state_table)
-        replace_table(daily_orders(state), table)
 
-    return _start(stream, apply, checkpoint, available_now, interval)
+def daily_totals(spark: SparkSession, log_path: str) -> DataFrame:
+    """Daily orders and value from the on-time load log.
+
+    Each (order_date, order_id) counts once at its latest on-time load; a
+    filter on ``order_date`` prunes the log's date partitions.
+    """
+    log = spark.read.parquet(log_path)
+    return daily_orders(latest_loads(log, ["order_date", "order_id"]))
 
 
-def streaming_daily_orders(
-    spark: SparkSession,
-    data_dir: str,
-    state_table: str = DAILY_STATE_TABLE,
-    table: str = DAILY_TABLE,
-) -> DataFrame:
-    """Run the daily-orders stream over everything available, from empty tables."""
-    loads = Warehouse(spark, data_dir).order_headers
-    reset_table(spark, loads, state_table)
-    reset_table(spark, daily_orders(loads), table)
-    checkpoint = f"{work_dir(spark, 'daily_orders')}/checkpoint"
-    start_daily_orders(spark, data_dir, checkpoint, state_table, table).awaitTermination()
-    return fresh_table(spark, table)
+def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the on-time load stream over everything available, then total each day."""
+    base = work_dir(spark, "daily_orders")
+    start_daily_orders(spark, data_dir, f"{base}/checkpoint", f"{base}/on_time_loads").awaitTermination()
+    return daily_totals(spark, f"{base}/on_time_loads")

@@ -89,3 +89,14 @@ def test_segment_filter_defaults_and_order(spark):
     assert [r["customer_id"] for r in got] == ["a", "b", "c"]
     everyone = campaign.segment_filter(_report(spark, ROWS), tiers=()).collect()
     assert len(everyone) == 5
+
+
+def test_driver_mix_by_decile_and_formats(spark):
+    df = _report(spark, ROWS)
+    by_decile = campaign.driver_mix(df, by="decile").collect()
+    assert [r["model_decile"] for r in by_decile] == [1, 2, 5, 9]
+    assert by_decile[0]["base_score_contribution_pct"] == pytest.approx(35.0)
+    text = campaign.formatted_lift_table(campaign.lift_by_decile(df)).collect()
+    first = text[0]
+    assert first["conversion_rate"] == "50.0%"
+    assert first["lift_vs_baseline"].endswith("x")

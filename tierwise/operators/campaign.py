@@ -29,6 +29,7 @@ from tierwise.functions.labels import (
     lift_ratio,
     tier_rank,
 )
+from tierwise.functions.formats import multiplier, percent
 from tierwise.functions.numeric import round_half_even, safe_divide
 from tierwise.operators.binning import with_deciles
 from tierwise.operators.ranking import exact_quantiles, with_positions
@@ -222,6 +223,19 @@ def lift_by_decile(rows: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+def formatted_lift_table(lift_table: DataFrame) -> DataFrame:
+    """The lift table as display text: rates as percentages, lift as a multiplier."""
+    return lift_table.select(
+        "model_decile",
+        "n_customers",
+        "n_converters",
+        F.format_string("%.4f", F.col("avg_predicted_score")).alias("avg_predicted_score"),
+        percent("conversion_rate").alias("conversion_rate"),
+        multiplier("lift_vs_baseline").alias("lift_vs_baseline"),
+        percent("population_rate").alias("population_rate"),
+    )
+
+
 def lift_headline(lift_table: DataFrame) -> DataFrame:
     """Decile 1's converter share, rate and lift, with the population rate."""
     d1 = F.col("model_decile") == 1
@@ -338,8 +352,15 @@ def tier_summary(report: DataFrame, baseline: float = PLANNING_BASELINE) -> Data
     )
 
 
-def driver_mix(report: DataFrame) -> DataFrame:
-    """Mean driver shares per tier; all four tiers listed, NULL for an empty one."""
+def driver_mix(report: DataFrame, by: str = "tier") -> DataFrame:
+    """Mean driver shares per tier (all four listed, NULL for an empty one) or per decile."""
+    if by == "decile":
+        return (
+            report.where(F.col("model_decile").isNotNull())
+            .groupBy("model_decile")
+            .agg(*[_mean_share(c).alias(c) for c in SHARE_COLS])
+            .orderBy("model_decile")
+        )
     per = (
         report.where(F.col("campaign_tier").isNotNull())
         .groupBy("campaign_tier")

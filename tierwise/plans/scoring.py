@@ -23,7 +23,7 @@ from tierwise.operators.scoring import (
     score_rows,
 )
 from tierwise.operators.training import coefficient_ranking as rank_terms
-from tierwise.sources.files import read_csv_export, read_parquet_folder, write_csv_export
+from tierwise.sources.files import read_csv_export, read_parquet_folder, write_csv, write_csv_export
 from tierwise.sources.model_table import save_model
 from tierwise.sources.storage import work_dir
 from tierwise.sources.tables import Warehouse
@@ -216,15 +216,31 @@ def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.attach_outcomes(scored_customers(spark, data_dir), wh.campaign_outcomes)
 
 
-def validate_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-decile conversion and lift against observed outcomes; logs the headline."""
+def validate_campaign(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Post-campaign validation: per-decile conversion and lift against observed outcomes.
+
+    Writes the lift table, its decile-1 headline and a formatted copy for
+    people (headed CSV with percentages and multipliers) under
+    ``output_path``, and returns the lift table as written.
+    """
+    out = output_path or work_dir(spark, "validate_campaign")
     wh = Warehouse(spark, data_dir)
-    return campaign.validate_campaign(scored_customers(spark, data_dir), wh.campaign_outcomes)
+    table = campaign.validate_campaign(scored_customers(spark, data_dir), wh.campaign_outcomes)
+    table.coalesce(1).write.mode("overwrite").parquet(f"{out}/lift_table")
+    written = read_parquet_folder(spark, f"{out}/lift_table").orderBy("model_decile")
+    campaign.lift_headline(written).write.mode("overwrite").parquet(f"{out}/headline")
+    write_csv(campaign.formatted_lift_table(written).coalesce(1), f"{out}/lift_table_csv")
+    return written
 
 
 def validation_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile 1's figures from the post-campaign validation table."""
-    return campaign.lift_headline(validate_campaign(spark, data_dir))
+    wh = Warehouse(spark, data_dir)
+    return campaign.lift_headline(
+        campaign.validate_campaign(scored_customers(spark, data_dir), wh.campaign_outcomes)
+    )
 
 
 

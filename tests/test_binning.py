@@ -174,3 +174,36 @@ def test_oversized_buckets_are_cut_again(spark):
         assert [coarse[("x", r)]["value"] for r in ranks] == [srt[r] for r in ranks]
     finally:
         ranked.unpersist()
+
+
+def test_approx_jobs_stay_within_their_rank_tolerance(spark, data_root):
+    import numpy as np
+
+    from tierwise.plans import scoring
+
+    data_dir = f"{data_root}/sf0.01"
+    exact = {(r[0], r[1]): r[2] for r in scoring.score_deciles(spark, data_dir).collect()}
+    approx = scoring.approx_score_deciles(spark, data_dir).collect()
+    scores = sorted(s for (_, s) in exact if s is not None)
+    n = len(scores)
+    for cid, score, dec in approx:
+        want = exact[(cid, score)]
+        if want is None:
+            assert dec is None
+            continue
+        assert abs(dec - want) <= 1
+        if dec != want:
+            # Only scores near an exact edge may move.
+            near = [scores[((n - 1) * k) // 10] for k in range(1, 10)]
+            gap = min(abs(np.searchsorted(scores, score) - np.searchsorted(scores, e)) for e in near)
+            assert gap <= 0.001 * n + 1
+    features = spark.read.parquet(f"{data_dir}/customer_features.parquet").toPandas()
+    for row in scoring.approx_winsor_bounds(spark, data_dir).collect():
+        values = np.sort(features[row["feature"]].astype(float).dropna().to_numpy())
+        m = len(values)
+        for bound, p in ((row["lower"], 0.02), (row["upper"], 0.98)):
+            lo = np.searchsorted(values, bound, side="left")
+            hi = np.searchsorted(values, bound, side="right") - 1
+            target = p * (m - 1)
+            assert lo - (0.001 * m + 1) <= target <= hi + (0.001 * m + 1)
+        assert row["is_binary"] == (row["lower"] == 0.0 and row["upper"] == 1.0)

@@ -162,3 +162,32 @@ def test_approximate_reason_counts_within_two_percent(spark, data_root):
                 assert abs(approx[reason] - n) <= 0.02 * n
             else:
                 assert approx[reason] == n
+
+
+def test_suppression_stream_restart_gives_the_list(spark, data_root, scratch_dir):
+    from tests.frames import rows_of_spark
+    from tierwise.plans import audience
+    from tierwise.sources.storage import replace_table
+    from tierwise.sources.tables import read_table
+    from tierwise.streaming import suppression as stream
+
+    data_dir = f"{data_root}/odd"
+    src = f"{scratch_dir}/src"
+    for name in ("customer_versions", "order_headers"):
+        read_table(spark, data_dir, name).repartition(3).write.parquet(f"{src}/{name}.parquet")
+    table = "suppression_stream_case"
+    replace_table(spark.createDataFrame([], "enterprise_id bigint"), table)
+    args = (spark, src, f"{scratch_dir}/checkpoint", f"{scratch_dir}/pairs", table)
+    first = stream.start_suppression_stream(
+        *args, max_files_per_trigger=1, available_now=False, interval="1 day"
+    )
+    while first.lastProgress is None:
+        first.awaitTermination(timeout=0.5)
+    first.stop()
+    spark.catalog.refreshTable(table)
+    partial = spark.table(table).count()
+    stream.start_suppression_stream(*args, max_files_per_trigger=1).awaitTermination()
+    spark.catalog.refreshTable(table)
+    final = spark.table(table)
+    assert partial <= final.count()
+    assert rows_of_spark(final) == rows_of_spark(audience.suppressed_ids(spark, data_dir))

@@ -39,14 +39,20 @@ STREAM_TABLE = "dm_suppression"
 
 
 def _events(
-    spark: SparkSession, data_dir: str, sites: Sequence[str], domains: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    sites: Sequence[str],
+    domains: Sequence[str],
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    records = read_table_stream(spark, data_dir, "customer_versions").select(
+    records = read_table_stream(
+        spark, data_dir, "customer_versions", max_files_per_trigger
+    ).select(
         F.col("enterprise_id"),
         F.col("address"),
         (invalid_address_condition(sites) | deceased_condition()).alias("direct"),
     )
-    orders = read_table_stream(spark, data_dir, "order_headers").select(
+    orders = read_table_stream(spark, data_dir, "order_headers", max_files_per_trigger).select(
         F.col("enterprise_id"),
         F.lit(None).cast("string").alias("address"),
         staff_email_condition(domains).alias("direct"),
@@ -63,6 +69,7 @@ def start_suppression_stream(
     sites: Sequence[str] = COMPANY_SITES,
     domains: Sequence[str] = COMPANY_DOMAINS,
     limit: int = DENSITY_LIMIT,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -101,7 +108,7 @@ def start_suppression_stream(
             batch.unpersist()
 
     writer = (
-        _events(spark, data_dir, sites, domains)
+        _events(spark, data_dir, sites, domains, max_files_per_trigger)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
     )

@@ -93,27 +93,33 @@ def score_customers(
     model: ScoringModel = FIXED_MODEL,
     clip_features: bool = False,
     carry: Sequence[str] = (),
+    subdeciles: bool = True,
 ) -> DataFrame:
     """Score, decile and sub-decile every feature row (one output row per input row).
 
     ``carry`` lists extra input columns to keep (e.g. the label), so that
-    nothing has to be joined back by id and repeated ids never fan out.
+    nothing has to be joined back by id and repeated ids never fan out. With
+    ``subdeciles=False`` the ``model_subdecile`` column is left out, which
+    saves the job that finds sub-decile edges.
     """
     scored = score_rows(features, model, clip_features, keep=["customer_id", *carry])
-    binned = with_deciles(scored, "predicted_score", "model_decile", "model_subdecile")
-    return binned.select(*SCORED_COLUMNS, *carry)
+    binned = with_deciles(
+        scored, "predicted_score", "model_decile", "model_subdecile" if subdeciles else None
+    )
+    cols = [c for c in SCORED_COLUMNS if subdeciles or c != "model_subdecile"]
+    return binned.select(*cols, *carry)
 
 
 def campaign_report(
     features: DataFrame,
     model: ScoringModel = FIXED_MODEL,
     clip_features: bool = False,
+    subdeciles: bool = True,
 ) -> DataFrame:
     """Scores, deciles, sub-deciles, shares, tier and the row's own label."""
-    scored = score_customers(features, model, clip_features, carry=[LABEL])
-    return scored.withColumn("campaign_tier", campaign_tier("model_decile")).select(
-        *REPORT_COLUMNS
-    )
+    scored = score_customers(features, model, clip_features, carry=[LABEL], subdeciles=subdeciles)
+    cols = [c for c in REPORT_COLUMNS if subdeciles or c != "model_subdecile"]
+    return scored.withColumn("campaign_tier", campaign_tier("model_decile")).select(*cols)
 
 
 # ---------------------------------------------------------------- exact means

@@ -23,7 +23,6 @@ Approximation only decides how work is split; every result is exact.
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 

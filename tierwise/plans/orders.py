@@ -77,13 +77,6 @@ def ingest_customer_features(
     return spark.read.schema(CUSTOMER_FEATURES).parquet(f"{out}/clean")
 
 
-def quarantine_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Quarantined rows per reason, from an ingest output folder."""
-    return spark.read.parquet(f"{path}/quarantine").groupBy("reason").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows per outcome of ingest: 'clean' customers, 'invalid' and 'conflicting' rows."""
     raw = spark.read.schema(CUSTOMER_FEATURES).parquet(f"{data_dir}/customer_features.parquet")

@@ -18,7 +18,7 @@ from tierwise.plans.scoring import report
 
 def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample per-decile conversion and lift, using each row's own label."""
-    return campaign.lift_by_decile(report(spark, data_dir))
+    return campaign.lift_by_decile(report(spark, data_dir, subdeciles=False))
 
 
 def lift_headline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,35 +26,35 @@ def lift_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decile_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.decile_conversion(report(spark, data_dir))
+    return campaign.decile_conversion(report(spark, data_dir, subdeciles=False))
 
 
 def lift_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.lift_bands(report(spark, data_dir))
+    return campaign.lift_bands(report(spark, data_dir, subdeciles=False))
 
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.tier_summary(report(spark, data_dir))
+    return campaign.tier_summary(report(spark, data_dir, subdeciles=False))
 
 
 def driver_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.driver_mix(report(spark, data_dir))
+    return campaign.driver_mix(report(spark, data_dir, subdeciles=False))
 
 
 def tier_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.tier_order(report(spark, data_dir))
+    return campaign.tier_order(report(spark, data_dir, subdeciles=False))
 
 
 def campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.campaign_kpis(report(spark, data_dir))
+    return campaign.campaign_kpis(report(spark, data_dir, subdeciles=False))
 
 
 def top_tier_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.top_tier_driver(report(spark, data_dir))
+    return campaign.top_tier_driver(report(spark, data_dir, subdeciles=False))
 
 
 def budget_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.budget_efficiency(report(spark, data_dir))
+    return campaign.budget_efficiency(report(spark, data_dir, subdeciles=False))
 
 
 def dominant_driver_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.segment_summary(report(spark, data_dir))
+    return campaign.segment_summary(report(spark, data_dir, subdeciles=False))
 
 
 def send_list(

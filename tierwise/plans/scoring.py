@@ -37,14 +37,14 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).customer_features
 
 
-def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_customers(spark: SparkSession, data_dir: str, subdeciles: bool = True) -> DataFrame:
     """The fixed model's scores, deciles, sub-deciles and shares (no write)."""
-    return campaign.score_customers(_features(spark, data_dir))
+    return campaign.score_customers(_features(spark, data_dir), subdeciles=subdeciles)
 
 
-def report(spark: SparkSession, data_dir: str) -> DataFrame:
+def report(spark: SparkSession, data_dir: str, subdeciles: bool = True) -> DataFrame:
     """The scored campaign table with tiers and labels (no write)."""
-    return campaign.campaign_report(_features(spark, data_dir))
+    return campaign.campaign_report(_features(spark, data_dir), subdeciles=subdeciles)
 
 
 def score_customers(
@@ -88,7 +88,7 @@ def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.decile_profile(scored_customers(spark, data_dir))
+    return campaign.decile_profile(scored_customers(spark, data_dir, subdeciles=False))
 
 
 def winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +147,13 @@ def score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_customers(spark, data_dir).select(
+    return scored_customers(spark, data_dir, subdeciles=False).select(
         "customer_id", "model_decile", tier_of("model_decile").alias("campaign_tier")
     )
 
 
 def ranked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.ranked_customers(scored_customers(spark, data_dir))
+    return campaign.ranked_customers(scored_customers(spark, data_dir, subdeciles=False))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +208,16 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return campaign.join_outcomes(scored_customers(spark, data_dir), wh.campaign_outcomes)
+    return campaign.join_outcomes(
+        scored_customers(spark, data_dir, subdeciles=False), wh.campaign_outcomes
+    )
 
 
 def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return campaign.attach_outcomes(scored_customers(spark, data_dir), wh.campaign_outcomes)
+    return campaign.attach_outcomes(
+        scored_customers(spark, data_dir, subdeciles=False), wh.campaign_outcomes
+    )
 
 
 def validate_campaign(
@@ -227,7 +231,8 @@ def validate_campaign(
     """
     out = output_path or work_dir(spark, "validate_campaign")
     wh = Warehouse(spark, data_dir)
-    table = campaign.validate_campaign(scored_customers(spark, data_dir), wh.campaign_outcomes)
+    scored = scored_customers(spark, data_dir, subdeciles=False)
+    table = campaign.validate_campaign(scored, wh.campaign_outcomes)
     table.coalesce(1).write.mode("overwrite").parquet(f"{out}/lift_table")
     written = read_parquet_folder(spark, f"{out}/lift_table").orderBy("model_decile")
     campaign.lift_headline(written).write.mode("overwrite").parquet(f"{out}/headline")
@@ -238,9 +243,8 @@ def validate_campaign(
 def validation_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile 1's figures from the post-campaign validation table."""
     wh = Warehouse(spark, data_dir)
-    return campaign.lift_headline(
-        campaign.validate_campaign(scored_customers(spark, data_dir), wh.campaign_outcomes)
-    )
+    scored = scored_customers(spark, data_dir, subdeciles=False)
+    return campaign.lift_headline(campaign.validate_campaign(scored, wh.campaign_outcomes))
 
 
 

@@ -11,11 +11,17 @@ from tierwise.operators.ingest import split_clean_and_quarantine
 from tierwise.operators.orders import (
     CAMPAIGN_END,
     CAMPAIGN_START,
+    latest_loads,
     merge_latest,
     purchase_features as derive_features,
 )
-from tierwise.sources.storage import replace_table, work_dir
-from tierwise.sources.tables import CUSTOMER_FEATURES, Warehouse
+from tierwise.sources.storage import (
+    create_bucketed_table,
+    fresh_table,
+    publish_buckets,
+    work_dir,
+)
+from tierwise.sources.tables import CUSTOMER_FEATURES, ORDER_HEADERS, Warehouse
 
 CURRENT_ORDERS_TABLE = "current_orders"
 ORDER_KEY = "order_id"
@@ -33,22 +39,46 @@ def purchase_features(
     return derive_features(wh.customer_versions, wh.order_headers, window_start, window_end)
 
 
-def upsert_orders(batch: DataFrame, table: str = CURRENT_ORDERS_TABLE) -> DataFrame:
+ORDER_BUCKETS = 64
+
+
+def reset_orders_table(
+    spark: SparkSession, table: str = CURRENT_ORDERS_TABLE, schema=ORDER_HEADERS
+) -> None:
+    """Create ``table`` empty: the order columns plus a hash ``bucket`` partition column."""
+    create_bucketed_table(spark, table, schema)
+
+
+def upsert_orders(
+    batch: DataFrame, table: str = CURRENT_ORDERS_TABLE, buckets: int = ORDER_BUCKETS
+) -> DataFrame:
     """Merge a batch of order loads into ``table`` (one row per order, latest load).
 
-    The merged table is written as a new version and the table switches to it
-    in one catalog update, so a stop at any point leaves either the old or the
-    new table, and re-applying a batch after a stop changes nothing.
+    Orders are spread over ``buckets`` hash partitions of ``order_id``. Only
+    the partitions the batch touches are read (partition pruning), merged and
+    written as a new version, and each is switched to its new version in one
+    catalog update. Re-applying a batch after a stop changes nothing, since
+    the merge is idempotent, and an older load never replaces a newer one.
     """
     spark = batch.sparkSession
-    current = spark.table(table) if spark.catalog.tableExists(table) else None
-    merged = merge_latest(current, batch, ORDER_KEY, LOAD_TIME)
-    return replace_table(merged, table)
-
-
-def reset_table(spark: SparkSession, template: DataFrame, table: str) -> DataFrame:
-    """Point ``table`` at a new, empty version with the columns of ``template``."""
-    return replace_table(template.limit(0), table)
+    if not spark.catalog.tableExists(table):
+        reset_orders_table(spark, table, batch.schema)
+    bucket = F.pmod(F.xxhash64(F.col(ORDER_KEY)), F.lit(buckets)).cast("int")
+    keyed = latest_loads(batch, ORDER_KEY, LOAD_TIME).withColumn("bucket", bucket).persist()
+    try:
+        touched = [int(r[0]) for r in keyed.select("bucket").distinct().collect()]
+        if touched:
+            current = spark.table(table).where(F.col("bucket").isin(*touched))
+            merged = merge_latest(current, keyed.select(*current.columns), ORDER_KEY, LOAD_TIME)
+            publish_buckets(merged, table, touched)
+    finally:
+        keyed.unpersist()
+    return current_orders(spark, table)
+
+
+def current_orders(spark: SparkSession, table: str = CURRENT_ORDERS_TABLE) -> DataFrame:
+    """The current-orders table without its partition column."""
+    return fresh_table(spark, table).drop("bucket")
 
 
 def merge_order_headers(
@@ -56,7 +86,7 @@ def merge_order_headers(
 ) -> DataFrame:
     """Build the current-orders table from scratch by upserting every order load."""
     loads = Warehouse(spark, data_dir).order_headers
-    reset_table(spark, loads, table)
+    reset_orders_table(spark, table, loads.schema)
     return upsert_orders(loads, table)
 
 

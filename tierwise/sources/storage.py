@@ -88,6 +88,52 @@ def append_table(df: DataFrame, name: str, location_root: str | None = None) ->
     spark.catalog.createTable(name, path=root, source="parquet")
 
 
+def create_bucketed_table(
+    spark: SparkSession, name: str, schema, bucket_col: str = "bucket", location_root: str | None = None
+) -> str:
+    """Create (or re-create, empty) external table ``name`` partitioned by ``bucket_col``.
+
+    Returns the table's root folder. Dropping an external table keeps its
+    files; the new table starts empty under a new root.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    root = (location_root or f"{_warehouse_root(spark)}/{name}").rstrip("/")
+    root = f"{root}/table={stamp}-{uuid.uuid4().hex[:8]}"
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({fields}, `{bucket_col}` INT) USING parquet "
+        f"PARTITIONED BY (`{bucket_col}`) LOCATION '{root}'"
+    )
+    return root
+
+
+def publish_buckets(
+    df: DataFrame, name: str, buckets: list[int], bucket_col: str = "bucket"
+) -> None:
+    """Write the rows of the given buckets as a new version and switch those partitions to it.
+
+    Each partition switch is one catalog update, so a reader sees a bucket's
+    old or new rows, never a mix; buckets not listed are left untouched.
+    """
+    spark = df.sparkSession
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    root = location["data_type"].rstrip("/")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"{root}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(bucket_col).parquet(version)
+    existing = {
+        int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()
+    }
+    for b in sorted(buckets):
+        path = f"{version}/{bucket_col}={b}"
+        if b in existing:
+            spark.sql(f"ALTER TABLE {name} PARTITION (`{bucket_col}`={b}) SET LOCATION '{path}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{bucket_col}`={b}) LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
@@ -104,7 +150,9 @@ def local_path(path: str) -> str:
 __all__ = [
     "append_table",
     "checkpoint_root",
+    "create_bucketed_table",
     "fresh_table",
+    "publish_buckets",
     "local_path",
     "path_exists",
     "replace_table",

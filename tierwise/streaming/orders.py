@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators.orders import daily_orders, latest_loads, on_time
-from tierwise.plans.orders import reset_table, upsert_orders
-from tierwise.sources.storage import fresh_table, work_dir
+from tierwise.plans.orders import current_orders, reset_orders_table, upsert_orders
+from tierwise.sources.storage import work_dir
 from tierwise.sources.streams import read_table_stream
-from tierwise.sources.tables import Warehouse
 
 STREAM_ORDERS_TABLE = "current_orders_stream"
 LATENESS_DAYS = 30
@@ -50,10 +49,10 @@ def streaming_order_ingest(
     spark: SparkSession, data_dir: str, table: str = STREAM_ORDERS_TABLE
 ) -> DataFrame:
     """Run the upsert stream over everything available, from an empty table."""
-    reset_table(spark, Warehouse(spark, data_dir).order_headers, table)
+    reset_orders_table(spark, table)
     checkpoint = f"{work_dir(spark, 'order_ingest')}/checkpoint"
     start_order_ingest(spark, data_dir, checkpoint, table).awaitTermination()
-    return fresh_table(spark, table)
+    return current_orders(spark, table)
 
 
 def start_daily_orders(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators.orders import daily_orders, latest_loads, on_time
@@ -65,7 +66,7 @@ def start_daily_orders(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Append every on-time order load to a Parquet log partitioned by order date.
+    """Append every on-time order load to a Parquet log partitioned by order month.
 
     A load counts only when it arrives before the end of its order date plus
     ``lateness_days`` (UTC); later loads are dropped, which closes each day for
@@ -73,15 +74,18 @@ def start_daily_orders(
     event-time watermark would also drop on-time loads that arrive after much
     newer ones). The stream is stateless and the file sink with its
     checkpoint is exactly-once, so a micro-batch costs only its own rows.
+    Rows are grouped by month before writing, so each micro-batch adds about
+    one file per month it touches rather than one per task and day.
     """
     stream = on_time(
         read_table_stream(spark, data_dir, "order_headers", max_files_per_trigger), lateness_days
-    )
+    ).withColumn("order_month", F.trunc(F.col("order_date"), "month"))
     writer = (
-        stream.writeStream.format("parquet")
+        stream.repartition("order_month")
+        .writeStream.format("parquet")
         .option("path", log_path)
         .option("checkpointLocation", checkpoint)
-        .partitionBy("order_date")
+        .partitionBy("order_month")
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -94,9 +98,9 @@ def daily_totals(spark: SparkSession, log_path: str) -> DataFrame:
     """Daily orders and value from the on-time load log.
 
     Each (order_date, order_id) counts once at its latest on-time load; a
-    filter on ``order_date`` prunes the log's date partitions.
+    filter on ``order_month`` prunes the log's month partitions.
     """
-    log = spark.read.parquet(log_path)
+    log = spark.read.parquet(log_path).drop("order_month")
     return daily_orders(latest_loads(log, ["order_date", "order_id"]))
 
 

@@ -125,12 +125,15 @@ def publish_buckets(
     existing = {
         int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()
     }
-    for b in sorted(buckets):
+    new = [b for b in sorted(buckets) if b not in existing]
+    if new:
+        specs = " ".join(
+            f"PARTITION (`{bucket_col}`={b}) LOCATION '{version}/{bucket_col}={b}'" for b in new
+        )
+        spark.sql(f"ALTER TABLE {name} ADD {specs}")
+    for b in sorted(set(buckets) & existing):
         path = f"{version}/{bucket_col}={b}"
-        if b in existing:
-            spark.sql(f"ALTER TABLE {name} PARTITION (`{bucket_col}`={b}) SET LOCATION '{path}'")
-        else:
-            spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{bucket_col}`={b}) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {name} PARTITION (`{bucket_col}`={b}) SET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
 
 

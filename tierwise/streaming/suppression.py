@@ -6,9 +6,10 @@ micro-batch:
 - records failing an address test or flagged deceased, and orders with a staff
   e-mail, suppress their customer directly;
 - the batch's distinct (street line, customer) pairs are appended to a pair
-  store; for the street lines touched by the batch, the number of distinct
-  customers is recounted over the store, and every customer on a line that
-  now has more than three is suppressed, including those seen earlier;
+  store partitioned by a hash of the street line; for the lines touched by the
+  batch, the number of distinct customers is recounted over the matching store
+  partitions only, and every customer on a line that now has more than three
+  is suppressed, including those seen earlier;
 - only ids not already on the list are appended.
 
 The list only grows. Re-running a batch after a stop appends nothing new:
@@ -36,6 +37,8 @@ from tierwise.sources.storage import append_table, fresh_table, replace_table, w
 from tierwise.sources.streams import read_table_stream
 
 STREAM_TABLE = "dm_suppression"
+PAIR_BUCKETS = 256
+PAIR_SCHEMA = "address string, enterprise_id bigint, bucket int"
 
 
 def _events(
@@ -72,8 +75,13 @@ def start_suppression_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    buckets: int = PAIR_BUCKETS,
 ) -> StreamingQuery:
-    """Append newly suppressed ids to ``table`` as records and orders arrive."""
+    """Append newly suppressed ids to ``table`` as records and orders arrive.
+
+    The pair store is partitioned into ``buckets`` hash buckets of the street
+    line, so a micro-batch reads back only the buckets its lines fall into.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -84,25 +92,31 @@ def start_suppression_stream(
                 batch.where(F.col("address").isNotNull())
                 .select("address", "enterprise_id")
                 .distinct()
+                .withColumn("bucket", F.pmod(F.xxhash64("address"), F.lit(buckets)).cast("int"))
             )
-            pairs.write.mode("append").parquet(pair_store)
-            store = session.read.schema("address string, enterprise_id bigint").parquet(
-                pair_store
-            )
-            touched = pairs.select("address").distinct()
-            crowded = (
-                store.join(touched, "address", "left_semi")
-                .groupBy("address")
-                .agg(F.count_distinct("enterprise_id").alias("n"))
-                .where(F.col("n") > limit)
-            )
-            dense = store.join(crowded, "address", "left_semi").select("enterprise_id")
+            touched = sorted(int(r[0]) for r in pairs.select("bucket").distinct().collect())
+            found = direct
+            if touched:
+                pairs.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(
+                    pair_store
+                )
+                # Only the buckets of this batch's street lines are read back.
+                store = (
+                    session.read.schema(PAIR_SCHEMA)
+                    .parquet(pair_store)
+                    .where(F.col("bucket").isin(*touched))
+                )
+                lines = pairs.select("address").distinct()
+                crowded = (
+                    store.join(lines, "address", "left_semi")
+                    .groupBy("address")
+                    .agg(F.count_distinct("enterprise_id").alias("n"))
+                    .where(F.col("n") > limit)
+                )
+                dense = store.join(crowded, "address", "left_semi").select("enterprise_id")
+                found = found.unionByName(dense)
             listed = session.table(table).select("enterprise_id")
-            fresh = (
-                direct.unionByName(dense)
-                .distinct()
-                .join(listed, "enterprise_id", "left_anti")
-            )
+            fresh = found.distinct().join(listed, "enterprise_id", "left_anti")
             append_table(fresh, table)
         finally:
             batch.unpersist()

@@ -37,7 +37,7 @@ from tierwise.sources.storage import append_table, fresh_table, replace_table, w
 from tierwise.sources.streams import read_table_stream
 
 STREAM_TABLE = "dm_suppression"
-PAIR_BUCKETS = 256
+PAIR_BUCKETS = 32
 PAIR_SCHEMA = "address string, enterprise_id bigint, bucket int"
 
 

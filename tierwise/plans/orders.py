@@ -39,7 +39,7 @@ def purchase_features(
     return derive_features(wh.customer_versions, wh.order_headers, window_start, window_end)
 
 
-ORDER_BUCKETS = 64
+ORDER_BUCKETS = 16
 
 
 def reset_orders_table(

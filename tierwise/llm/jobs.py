@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import bpe, language, lines, mixing, quality
+from tierwise.llm import bpe, language, lines, mixing, near_duplicates, quality
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +78,8 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     count = F.size(F.split("text", "\n", -1)).cast("long")
     kept = lines.drop_lines(docs.withColumn("n_lines", count), bitmaps)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, on shingles of four words, and whether it is the one kept."""
+    return near_duplicates.near_duplicates(_documents(spark, data_dir), shingle_words=4)

@@ -9,10 +9,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import bpe, language, lines, mixing, near_duplicates, quality
+from tierwise.llm import (
+    bpe,
+    language,
+    lines,
+    mixing,
+    near_duplicates,
+    order_minhash,
+    quality,
+    secrets,
+    sharding,
+    url_filter,
+)
+
+URL_RULES = (
+    url_filter.HostRule("org", "/", url_filter.ALLOW),
+    url_filter.HostRule("example.org", "/es/", url_filter.BLOCK),
+    url_filter.HostRule("example.org", "/en/1", url_filter.BLOCK),
+    url_filter.HostRule("com", "/fr/", url_filter.ALLOW),
+    url_filter.HostRule("com", "/de/", url_filter.BLOCK),
+)
+# Words of a host that mark a URL as unwanted for the first training labels.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +104,60 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on shingles of four words, and whether it is the one kept."""
     return near_duplicates.near_duplicates(_documents(spark, data_dir), shingle_words=4)
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL.
+
+    The rules of ``URL_RULES`` come first. Trees judge the rest; their labels are
+    derived from the pages' own URLs by ``UNWANTED_HOST_WORDS``.
+    """
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    model = url_filter.train(url_filter.label_by_terms(pages, UNWANTED_HOST_WORDS))
+    return url_filter.filter_urls(pages, URL_RULES, model).drop("url")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited text and with the next document.
+
+    The edit puts the start of the next document (by descending id) in place of the
+    second half, which shows how the likeness falls with edit distance.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("entries", order_minhash.fingerprint(F.col("text")))
+    half = F.floor(F.length("text") / 2).cast("int")
+    start = F.substring(F.col("text"), F.lit(1), F.length("text") - half)
+    edited = F.concat(start, F.coalesce(F.substring(F.col("next.text"), F.lit(1), half), F.lit("")))
+    found = order_minhash.with_next(docs, ["text", "entries"]).withColumn("edited", edited)
+    found = found.withColumn("edited_entries", order_minhash.fingerprint(F.col("edited")))
+    return found.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        order_minhash.as_text(F.col("entries")).alias("fingerprint"),
+        order_minhash.as_text(F.col("edited_entries")).alias("edited_fingerprint"),
+        order_minhash.likeness(F.col("entries"), F.col("edited_entries")).alias("near_edited"),
+        F.coalesce(order_minhash.likeness(F.col("entries"), F.col("next.entries")), F.lit(0.0)).alias("near_next"),
+    )
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard of every document, with shards of at most 64 MB of text."""
+    return sharding.assign_shards(_documents(spark, data_dir))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document as spans, with counts and a digest of the three base kinds."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    found = secrets.find_secrets(docs)
+    base = F.filter("secrets", lambda s: s["order"] < len(secrets.BASE_RULES))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(rule.kind) for rule in secrets.BASE_RULES],
+        F.sha2(secrets.as_text(base).cast("binary"), 256).alias("base_sha256"),
+        secrets.as_text(F.col("secrets")).alias("spans"),
+    )

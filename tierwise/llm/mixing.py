@@ -22,6 +22,7 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 # Documents whose running sum one task takes.
 RANGE_ROWS = 100_000
+MAX_SENT_SOURCES = 500_000
 
 
 def size_of(text: Column) -> Column:
@@ -107,10 +108,17 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
 
 
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` with a struct ``mix``: size, source_size, target, and times (how often it is taken)."""
+    """``docs`` with a struct ``mix``: size, source_size, target, and times (how often it is taken).
+
+    The plan has a row per source. It is sent to every task unless there are over
+    ``MAX_SENT_SOURCES`` of them; then documents are shuffled to their source.
+    """
+    plan = materialize(plan, "mix-plan")
     plan = plan.select(
         F.col("source").alias("mix_source"), F.struct("source_size", "target", "passes", "last_key").alias("mix")
     )
+    if plan.count() <= MAX_SENT_SOURCES:
+        plan = F.broadcast(plan)
     times = F.col("mix.passes") + (random_key() <= F.col("mix.last_key")).cast("int")
     found = docs.drop("mix").join(plan, docs["source"].eqNullSafe(plan["mix_source"])).drop("mix_source")
     return found.withColumn(

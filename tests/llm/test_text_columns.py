@@ -40,8 +40,8 @@ def test_encoding_equals_the_tokenizers_library(make_docs, spark, tables, vocabu
 def test_long_words_merge_like_short_ones(vocabulary_path):
     codec = bpe.Codec(bpe.read_vocabulary(vocabulary_path))
     for word in ("information" * 15, "a" * 150, "the" * 60):
-        parts = codec.byte_ids[np.frombuffer(word.encode(), np.uint8)]
-        assert codec.merge_long(parts.tolist()) == codec.merge_short(parts[None])[0]
+        raw = np.frombuffer(word.encode(), np.uint8)
+        assert codec.merge_long(codec.byte_ids[raw].tolist()) == codec.merge_short(raw[None])[0]
 
 
 def test_decoding_null_unknown_and_broken_ids(spark, vocabulary_path):

@@ -19,9 +19,11 @@ import json
 import re
 import struct
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ from pyspark.sql import types as T
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_WORD = 200
 # Distinct words remembered per Python worker, twice: the current ones, and those before them.
-CACHED_WORDS = 300_000
-TEXTS_AT_ONCE = 500
+CACHED_WORDS = 450_000
+TEXTS_AT_ONCE = 1000
 _NO_MERGE = 1 << 60
 
 
@@ -45,9 +47,9 @@ def _byte_symbols() -> dict[str, int]:
 class Codec:
     """One vocabulary; token ids are little-endian int32 bytes.
 
-    Where single spaces separate words, a text is cut at those spaces, which no
-    word of the pattern crosses. Texts with longer white space are cut by the
-    pattern. Pieces not seen before are merged together, many at a time.
+    Where no white space follows a space, a text is cut at its spaces, which no word
+    of the pattern crosses. Other texts are cut by the pattern. Pieces not seen
+    before are merged together, many at a time.
     """
 
     def __init__(self, vocabulary: str):
@@ -61,12 +63,13 @@ class Codec:
         self.merged = np.array([ids[a + b] for a, b in pairs])
         self.pairs = np.array(sorted(self.ranks))
         self.pair_ranks = np.array([self.ranks[p] for p in self.pairs.tolist()])
+        self.byte_ranks = self.rank(self.byte_ids[:, None], self.byte_ids)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.special else None
         self.split_words = regex.compile(WORD_PATTERN).findall
-        self.wide_space = re.compile(r"\s\s|^\s|\s$").search
+        self.wide_space = re.compile(r" \s| \Z").search
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -86,23 +89,26 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
         keys = [self.pieces(t) for t in texts]
-        found = [list(map(self.known.get, k)) for k in keys]
-        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
-        new = {k[i] for k, gap in zip(keys, gaps) for i in gap}
+        new = {k for own in keys for k in filterfalse(self.known.__contains__, own)}
         learned = {k: self.older[k] for k in new if k in self.older}
-        learned |= self.encode_pieces([k for k in new if k not in learned])
-        for k, f, gap in zip(keys, found, gaps):
-            for i in gap:
-                f[i] = learned[k[i]]
-        if len(self.known) + len(learned) > CACHED_WORDS:
+        self.known |= learned
+        self.known |= self.encode_pieces([k for k in new if k not in learned])
+        encoded = [b"".join(map(self.known.__getitem__, own)) for own in keys]
+        if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
-        self.known.update(learned)
-        return [b"".join(f) for f in found]
+        return encoded
+
+    def words_of(self, key: str) -> list[str]:
+        if key[0] == " ":
+            return [key[1:]] if key[1:] in self.special else self.split_words(key[1:])
+        if key.isalpha():
+            return [" " + key]
+        if key[-1] in ".,;:!?" and key[:-1].isalpha():
+            return [" " + key[:-1], key[-1]]
+        return self.split_words(" " + key)
 
     def encode_pieces(self, keys: list[str]) -> dict[str, bytes]:
-        words = [
-            [k[1:]] if k[1:] in self.special else self.split_words(k[1:] if k[0] == " " else " " + k) for k in keys
-        ]
+        words = [self.words_of(k) for k in keys]
         ids = self.merge_words([*{w for ws in words for w in ws if w not in self.special}])
         ids |= {t: struct.pack("<i", i) for t, i in self.special.items()}
         return {k: ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws]) for k, ws in zip(keys, words)}
@@ -119,7 +125,7 @@ class Codec:
                 ids |= {w: self.merge_long(self.byte_ids[list(w)].tolist()) for w in group}
             else:
                 parts = np.frombuffer(b"".join(group), np.uint8).reshape(-1, length)
-                ids |= zip(group, self.merge_short(self.byte_ids[parts]))
+                ids |= zip(group, self.merge_short(parts))
         return {w: ids[r] for w, r in zip(words, raw)}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -127,11 +133,12 @@ class Codec:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.pair_ranks[at], _NO_MERGE)
 
-    def merge_short(self, parts: np.ndarray) -> list[bytes]:
-        """Merge words of one length, one per row of byte ids."""
-        out = [b""] * len(parts)
-        row = np.arange(len(parts))
-        ranks = self.rank(parts[:, :-1], parts[:, 1:])
+    def merge_short(self, words: np.ndarray) -> list[bytes]:
+        """Merge words of one length, one per row of bytes."""
+        out = [b""] * len(words)
+        row = np.arange(len(words))
+        ranks = self.byte_ranks[words[:, :-1], words[:, 1:]]
+        parts = self.byte_ids[words]
         while parts.shape[1] > 1:
             at = ranks.argmin(axis=1)
             lowest = ranks[np.arange(len(at)), at]
@@ -178,7 +185,11 @@ class Codec:
 
     def decode(self, ids: list[int]) -> str:
         """Text of token ids; ids outside the vocabulary add nothing."""
-        return b"".join([self.token_bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        try:
+            parts = b"".join(map(self.token_bytes.__getitem__, ids))
+        except KeyError:
+            parts = b"".join([self.token_bytes.get(i, b"") for i in ids])
+        return parts.decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -215,6 +226,8 @@ def decode(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf(T.StringType())
     def texts(arrays: pa.Array) -> pa.Array:
         codec = _codec(vocabulary)
-        return pa.array([codec.decode(i.values.to_pylist() if i.is_valid else []) for i in arrays], pa.string())
+        ids = pc.fill_null(arrays.values, -1).to_numpy(zero_copy_only=False)
+        ends = arrays.offsets.to_numpy()
+        return pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return texts(ids)

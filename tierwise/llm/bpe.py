@@ -19,7 +19,7 @@ import json
 import re
 import struct
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_WORD = 200
-# Distinct words remembered per Python worker, twice: the current ones, and those before them.
-CACHED_WORDS = 450_000
+# Distinct pieces remembered per Python worker; when there are more, only the latest texts' stay.
+CACHED_WORDS = 300_000
 TEXTS_AT_ONCE = 1000
 _NO_MERGE = 1 << 60
 
@@ -71,7 +71,6 @@ class Codec:
         self.split_words = regex.compile(WORD_PATTERN).findall
         self.wide_space = re.compile(r" \s| \Z").search
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """Keys of a text's pieces: a word after one space as it is, any other after a space."""
@@ -89,14 +88,14 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
         keys = [self.pieces(t) for t in texts]
-        new = {k for own in keys for k in filterfalse(self.known.__contains__, own)}
-        learned = {k: self.older[k] for k in new if k in self.older}
-        self.known |= learned
-        self.known |= self.encode_pieces([k for k in new if k not in learned])
-        encoded = [b"".join(map(self.known.__getitem__, own)) for own in keys]
+        pieces = set(chain.from_iterable(keys))
+        ids = {k: self.known[k] for k in pieces if k in self.known}
+        new = self.encode_pieces([k for k in pieces if k not in ids])
+        ids |= new
+        self.known |= new
         if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        return encoded
+            self.known = ids
+        return [b"".join(map(ids.__getitem__, own)) for own in keys]
 
     def words_of(self, key: str) -> list[str]:
         if key[0] == " ":

@@ -9,7 +9,7 @@ from tests.frames import assert_same_rows, duck, rows_of_spark
 from tierwise.operators.orders import daily_orders, latest_loads, merge_latest, on_time
 from tierwise.plans import orders as order_jobs
 from tierwise.plans import orders_sql
-from tierwise.plans.orders import current_orders, reset_orders_table, upsert_orders
+from tierwise.plans.orders import current_orders, upsert_orders
 from tierwise.sources.tables import ORDER_HEADERS, read_table
 from tierwise.streaming import orders as stream_orders
 
@@ -34,7 +34,6 @@ def test_merge_ignores_batching_order_and_replays(spark, data_root):
 def test_upsert_table_is_idempotent(spark, data_root):
     loads = read_table(spark, f"{data_root}/sf0.001", "order_headers")
     table = "orders_upsert_case"
-    reset_orders_table(spark, table)
     first = loads.where(F.col("loaded_at") < F.lit("2023-01-01").cast("timestamp"))
     upsert_orders(first, table)
     upsert_orders(loads, table)
@@ -77,7 +76,6 @@ def test_stream_restart_gives_the_same_table(spark, data_root, scratch_dir):
     loads.repartition(4).write.parquet(f"{src}/order_headers.parquet")
     checkpoint = f"{scratch_dir}/checkpoint"
     table = "orders_stream_case"
-    reset_orders_table(spark, table)
     first = stream_orders.start_order_ingest(
         spark, src, checkpoint, table, max_files_per_trigger=1, available_now=False, interval="1 day"
     )

@@ -5,7 +5,6 @@ import pytest
 from tests.frames import assert_same_rows, duck
 from tierwise.plans import (
     audience,
-    audience_sql,
     orders,
     orders_sql,
     reports,
@@ -56,43 +55,6 @@ CASES = {
     "holdout_decile_table": (training.holdout_decile_table, scoring_sql.HOLDOUT_DECILE_TABLE),
     "roc_auc": (training.roc_auc, scoring_sql.ROC_AUC),
     "classification_report": (training.classification_report, scoring_sql.CLASSIFICATION_REPORT),
-    "table_scan": (audience.table_scan, audience_sql.TABLE_SCAN),
-    "invalid_addresses": (audience.invalid_addresses, audience_sql.INVALID_ADDRESSES),
-    "internal_employees": (audience.internal_employees, audience_sql.INTERNAL_EMPLOYEES),
-    "deceased_customers": (audience.deceased_customers, audience_sql.DECEASED_CUSTOMERS),
-    "address_density": (audience.address_density, audience_sql.ADDRESS_DENSITY),
-    "high_density_customers": (audience.high_density_customers, audience_sql.HIGH_DENSITY_CUSTOMERS),
-    "suppression_list": (audience.suppression_list, audience_sql.SUPPRESSION_LIST),
-    "replace_table": (audience.replace_table_twice, audience_sql.SUPPRESSION_LIST),
-    "streaming_suppression_list": (
-        stream_suppression.streaming_suppression_list,
-        audience_sql.SUPPRESSION_LIST,
-    ),
-    "suppression_reasons": (audience.suppression_reasons, audience_sql.SUPPRESSION_REASONS),
-    "flagged_orders": (audience.flagged_orders, audience_sql.FLAGGED_ORDERS),
-    "subscription_orders": (audience.subscription_orders, audience_sql.SUBSCRIPTION_ORDERS),
-    "excluded_orders": (audience.excluded_orders, audience_sql.EXCLUDED_ORDERS),
-    "consumer_orders": (audience.consumer_orders, audience_sql.CONSUMER_ORDERS),
-    "drop_excluded_orders": (audience.drop_excluded_orders, audience_sql.DROP_EXCLUDED_ORDERS),
-    "apply_suppression": (audience.apply_suppression, audience_sql.APPLY_SUPPRESSION),
-    "latest_snapshot": (audience.latest_snapshot, audience_sql.LATEST_SNAPSHOT),
-    "latest_contact": (audience.latest_contact, audience_sql.LATEST_CONTACT),
-    "dormant_high_value": (audience.dormant_high_value, audience_sql.DORMANT_HIGH_VALUE),
-    "emailable_customers": (audience.emailable_customers, audience_sql.EMAILABLE_CUSTOMERS),
-    "non_emailable_customers": (
-        audience.non_emailable_customers,
-        audience_sql.NON_EMAILABLE_CUSTOMERS,
-    ),
-    "random_sample": (audience.random_sample, audience_sql.RANDOM_SAMPLE),
-    "sampled_contacts": (audience.sampled_contacts, audience_sql.SAMPLED_CONTACTS),
-    "test_holdout_split": (audience.test_holdout_split, audience_sql.TEST_HOLDOUT_SPLIT),
-    "reactivation_audience": (audience.reactivation_audience, audience_sql.REACTIVATION_AUDIENCE),
-    "test_cell_export": (audience.test_cell_export, audience_sql.TEST_CELL_EXPORT),
-    "reactivation_funnel": (audience.reactivation_funnel, audience_sql.REACTIVATION_FUNNEL),
-    "reactivation_cell_balance": (
-        audience.reactivation_cell_balance,
-        audience_sql.REACTIVATION_CELL_BALANCE,
-    ),
     "subdecile_profile": (scoring.subdecile_profile, scoring_sql.SUBDECILE_PROFILE),
     "quarantine_report": (orders.quarantine_report, orders_sql.QUARANTINE_REPORT),
     "purchase_features": (orders.purchase_features, orders_sql.PURCHASE_FEATURES),

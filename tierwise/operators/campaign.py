@@ -398,8 +398,8 @@ def campaign_kpis(report: DataFrame) -> DataFrame:
         safe_divide(F.col("priority_customers"), F.col("customers_scored")).alias(
             "priority_share"
         ),
-        F.when(F.col("m1").isNull(), F.lit(None).cast("double"))
-        .when(F.col("m").isNull() | (F.col("m") <= 0), F.lit(0.0))
+        F.when(F.col("m").isNull() | (F.col("m") <= 0), F.lit(0.0))
+        .when(F.col("m1").isNull(), F.lit(None).cast("double"))
         .otherwise(F.col("m1") / F.col("m"))
         .alias("score_lift"),
     )
@@ -408,7 +408,7 @@ def campaign_kpis(report: DataFrame) -> DataFrame:
 def top_tier_driver(report: DataFrame) -> DataFrame:
     """Name and mean value of decile 1's largest driver share (ties: base, seasonal, momentum)."""
     d1 = report.where(F.col("model_decile") == 1)
-    means = d1.agg(*[F.avg(SHARE_COLUMNS[g]).alias(g) for g in GROUP_ORDER])
+    means = d1.agg(*[_mean_share(SHARE_COLUMNS[g]).alias(g) for g in GROUP_ORDER])
     best = F.greatest(*[F.col(g) for g in GROUP_ORDER])
     name = None
     for g in GROUP_ORDER:

@@ -82,7 +82,6 @@ def roc_auc(
         grid={score_col: AUC_GRID} if probabilities else None,
     )
     frame = ranked.frame
-    ranked.unpersist()
     dec = "decimal(38,0)"
     twice = F.col("pos").cast(dec) * (
         F.lit(2).cast(dec) * F.col("neg_below").cast(dec) + F.col("neg").cast(dec)
@@ -93,12 +92,16 @@ def roc_auc(
         F.sum(twice).alias("twice"),
     )
     denom = F.col("n_pos").cast("double") * F.col("n_neg").cast("double") * F.lit(2.0)
-    return agg.select(
+    result = agg.select(
         "n_pos",
         "n_neg",
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("twice").cast("double") / denom)
         .alias("auc"),
     )
+    # One row, computed while the histogram is still cached.
+    row = result.first()
+    ranked.unpersist()
+    return scored.sparkSession.createDataFrame([row], result.schema)
 
 
 def _zdiv(a: Column, b: Column) -> Column:

@@ -193,7 +193,10 @@ class AudienceBuild:
         checkpoint_root(self.wh.spark)
         return self._memo(
             "groups",
-            lambda: rx.qualified_groups(self.unsuppressed_rows, self.as_of).checkpoint(eager=True),
+            # Suppression is per customer, so it can follow the aggregation, on few rows.
+            lambda: rx.apply_suppression(
+                rx.qualified_groups(self.kept_rows, self.as_of), self.suppressed
+            ).checkpoint(eager=True),
         )
 
     @property

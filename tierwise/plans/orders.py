@@ -16,9 +16,10 @@ from tierwise.operators.orders import (
     purchase_features as derive_features,
 )
 from tierwise.sources.storage import (
-    create_bucketed_table,
+    bucketed_table,
     fresh_table,
     publish_buckets,
+    table_for,
     work_dir,
 )
 from tierwise.sources.tables import CUSTOMER_FEATURES, ORDER_HEADERS, Warehouse
@@ -42,27 +43,20 @@ def purchase_features(
 ORDER_BUCKETS = 16
 
 
-def reset_orders_table(
-    spark: SparkSession, table: str = CURRENT_ORDERS_TABLE, schema=ORDER_HEADERS
-) -> None:
-    """Create ``table`` empty: the order columns plus a hash ``bucket`` partition column."""
-    create_bucketed_table(spark, table, schema)
-
-
 def upsert_orders(
     batch: DataFrame, table: str = CURRENT_ORDERS_TABLE, buckets: int = ORDER_BUCKETS
 ) -> DataFrame:
     """Merge a batch of order loads into ``table`` (one row per order, latest load).
 
-    Orders are spread over ``buckets`` hash partitions of ``order_id``. Only
+    Orders are spread over hash partitions of ``order_id``; a new table gets
+    ``buckets`` of them, an existing one keeps its number. Only
     the partitions the batch touches are read (partition pruning), merged and
     written as a new version, and each is switched to its new version in one
     catalog update. Re-applying a batch after a stop changes nothing, since
     the merge is idempotent, and an older load never replaces a newer one.
     """
     spark = batch.sparkSession
-    if not spark.catalog.tableExists(table):
-        reset_orders_table(spark, table, batch.schema)
+    buckets = bucketed_table(spark, table, batch.schema, buckets)
     bucket = F.pmod(F.xxhash64(F.col(ORDER_KEY)), F.lit(buckets)).cast("int")
     keyed = latest_loads(batch, ORDER_KEY, LOAD_TIME).withColumn("bucket", bucket).persist()
     try:
@@ -82,12 +76,20 @@ def current_orders(spark: SparkSession, table: str = CURRENT_ORDERS_TABLE) -> Da
 
 
 def merge_order_headers(
-    spark: SparkSession, data_dir: str, table: str = CURRENT_ORDERS_TABLE
+    spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
-    """Build the current-orders table from scratch by upserting every order load."""
+    """Merge every order load into the current-orders table of the folder (or into ``table``)."""
     loads = Warehouse(spark, data_dir).order_headers
-    reset_orders_table(spark, table, loads.schema)
-    return upsert_orders(loads, table)
+    return upsert_orders(loads, table or table_for(CURRENT_ORDERS_TABLE, data_dir))
+
+
+def _feature_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feature file; raises when a declared column is missing, which would read as NULL."""
+    path = f"{data_dir}/customer_features.parquet"
+    missing = set(CUSTOMER_FEATURES.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(CUSTOMER_FEATURES).parquet(path)
 
 
 def ingest_customer_features(
@@ -100,7 +102,7 @@ def ingest_customer_features(
     returns the clean table as written.
     """
     out = output_path or work_dir(spark, "customer_features")
-    raw = spark.read.schema(CUSTOMER_FEATURES).parquet(f"{data_dir}/customer_features.parquet")
+    raw = _feature_file(spark, data_dir)
     clean, quarantine = split_clean_and_quarantine(raw)
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     clean.write.mode("overwrite").parquet(f"{out}/clean")
@@ -109,7 +111,7 @@ def ingest_customer_features(
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows per outcome of ingest: 'clean' customers, 'invalid' and 'conflicting' rows."""
-    raw = spark.read.schema(CUSTOMER_FEATURES).parquet(f"{data_dir}/customer_features.parquet")
+    raw = _feature_file(spark, data_dir)
     clean, quarantine = split_clean_and_quarantine(raw)
     counts = quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).unionByName(
         clean.agg(F.lit("clean").alias("reason"), F.count(F.lit(1)).alias("rows"))

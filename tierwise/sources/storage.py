@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -58,10 +59,15 @@ def replace_table(df: DataFrame, name: str, location_root: str | None = None) ->
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{root}/version={stamp}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.table(name).dtypes == df.dtypes:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
     else:
+        # A new location alone would keep the old columns. Dropping an external
+        # table keeps its files.
+        if exists:
+            spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, path=version, source="parquet")
     return spark.table(name)
 
@@ -88,24 +94,55 @@ def append_table(df: DataFrame, name: str, location_root: str | None = None) ->
     spark.catalog.createTable(name, path=root, source="parquet")
 
 
-def create_bucketed_table(
-    spark: SparkSession, name: str, schema, bucket_col: str = "bucket", location_root: str | None = None
-) -> str:
-    """Create (or re-create, empty) external table ``name`` partitioned by ``bucket_col``.
+def table_for(name: str, data_dir: str) -> str:
+    """Default name of the table that keeps the rows of one source folder between runs."""
+    return f"{name}_{hashlib.sha256(data_dir.encode()).hexdigest()[:10]}"
+
+
+def table_property(spark: SparkSession, table: str, key: str, default: str) -> str:
+    """A property stored with ``table``; the first call stores ``default``."""
+    known = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if key not in known:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{key}' = '{default}')")
+    return known.get(key, default)
+
+
+def progress_dir(spark: SparkSession, table: str) -> str:
+    """Folder of the progress of the stream that fills ``table``, the same for every run.
+
+    The table names it, so a table that is gone takes its progress with it.
+    """
+    return table_property(spark, table, "stream_progress", work_dir(spark, table))
+
+
+def bucketed_table(
+    spark: SparkSession,
+    name: str,
+    schema,
+    buckets: int,
+    bucket_col: str = "bucket",
+    location_root: str | None = None,
+) -> int:
+    """Number of hash buckets of table ``name``; creates it, empty, if there is none.
 
-    Returns the table's root folder. Dropping an external table keeps its
-    files; the new table starts empty under a new root.
+    The number is stored with the table. Rows written with one number are only
+    found again with the same, whatever the default has become since.
     """
+    if spark.catalog.tableExists(name):
+        rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+        stored = [int(r["value"]) for r in rows if r["key"] == "hash_buckets"]
+        if not stored:
+            raise ValueError(f"table {name} exists but has no stored number of hash buckets")
+        return stored[0]
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     root = (location_root or f"{_warehouse_root(spark)}/{name}").rstrip("/")
     root = f"{root}/table={stamp}-{uuid.uuid4().hex[:8]}"
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({fields}, `{bucket_col}` INT) USING parquet "
-        f"PARTITIONED BY (`{bucket_col}`) LOCATION '{root}'"
+        f"PARTITIONED BY (`{bucket_col}`) LOCATION '{root}' TBLPROPERTIES ('hash_buckets' = '{buckets}')"
     )
-    return root
+    return buckets
 
 
 def publish_buckets(
@@ -137,27 +174,15 @@ def publish_buckets(
     spark.catalog.refreshTable(name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for APIs that want a plain local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "append_table",
+    "bucketed_table",
     "checkpoint_root",
-    "create_bucketed_table",
     "fresh_table",
     "publish_buckets",
-    "local_path",
-    "path_exists",
+    "progress_dir",
     "replace_table",
+    "table_for",
+    "table_property",
     "work_dir",
 ]

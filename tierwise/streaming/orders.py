@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators.orders import daily_orders, latest_loads, on_time
-from tierwise.plans.orders import current_orders, reset_orders_table, upsert_orders
-from tierwise.sources.storage import work_dir
+from tierwise.plans.orders import ORDER_BUCKETS, current_orders, upsert_orders
+from tierwise.sources.storage import bucketed_table, progress_dir, table_for, work_dir
 from tierwise.sources.streams import read_table_stream
+from tierwise.sources.tables import ORDER_HEADERS
 
 STREAM_ORDERS_TABLE = "current_orders_stream"
 LATENESS_DAYS = 30
@@ -47,11 +48,12 @@ def start_order_ingest(
 
 
 def streaming_order_ingest(
-    spark: SparkSession, data_dir: str, table: str = STREAM_ORDERS_TABLE
+    spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
-    """Run the upsert stream over everything available, from an empty table."""
-    reset_orders_table(spark, table)
-    checkpoint = f"{work_dir(spark, 'order_ingest')}/checkpoint"
+    """Run the upsert stream over all that has arrived since the last run, and return the table."""
+    table = table or table_for(STREAM_ORDERS_TABLE, data_dir)
+    bucketed_table(spark, table, ORDER_HEADERS, ORDER_BUCKETS)
+    checkpoint = f"{progress_dir(spark, table)}/checkpoint"
     start_order_ingest(spark, data_dir, checkpoint, table).awaitTermination()
     return current_orders(spark, table)
 
@@ -100,7 +102,8 @@ def daily_totals(spark: SparkSession, log_path: str) -> DataFrame:
     Each (order_date, order_id) counts once at its latest on-time load; a
     filter on ``order_month`` prunes the log's month partitions.
     """
-    log = spark.read.parquet(log_path).drop("order_month")
+    # With a declared schema, a log without any on-time load reads as empty.
+    log = spark.read.schema(ORDER_HEADERS).parquet(log_path)
     return daily_orders(latest_loads(log, ["order_date", "order_id"]))
 
 

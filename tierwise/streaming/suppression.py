@@ -33,7 +33,7 @@ from tierwise.operators.suppression import (
     invalid_address_condition,
     staff_email_condition,
 )
-from tierwise.sources.storage import append_table, fresh_table, replace_table, work_dir
+from tierwise.sources.storage import append_table, fresh_table, progress_dir, replace_table, table_for, table_property
 from tierwise.sources.streams import read_table_stream
 
 STREAM_TABLE = "dm_suppression"
@@ -79,9 +79,12 @@ def start_suppression_stream(
 ) -> StreamingQuery:
     """Append newly suppressed ids to ``table`` as records and orders arrive.
 
-    The pair store is partitioned into ``buckets`` hash buckets of the street
-    line, so a micro-batch reads back only the buckets its lines fall into.
+    The pair store is partitioned into hash buckets of the street line, so a
+    micro-batch reads back only the buckets its lines fall into. Their number
+    (``buckets`` for a new list) is stored with ``table``, so pairs written earlier
+    are found again whatever the default has become.
     """
+    buckets = int(table_property(spark, table, "pair_buckets", str(buckets)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -133,11 +136,16 @@ def start_suppression_stream(
 
 
 def streaming_suppression_list(
-    spark: SparkSession, data_dir: str, table: str = STREAM_TABLE
+    spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
-    """Run the suppression stream over everything available, from an empty list."""
-    base = work_dir(spark, "suppression_stream")
-    replace_table(spark.createDataFrame([], "enterprise_id bigint"), table)
+    """Add the customers that all new records and orders suppress, and return the list.
+
+    A list that exists is only added to. Without ``table``, each source folder has its own.
+    """
+    table = table or table_for(STREAM_TABLE, data_dir)
+    if not spark.catalog.tableExists(table):
+        replace_table(spark.createDataFrame([], "enterprise_id bigint"), table)
+    base = progress_dir(spark, table)
     start_suppression_stream(
         spark, data_dir, f"{base}/checkpoint", f"{base}/pairs", table
     ).awaitTermination()

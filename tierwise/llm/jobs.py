@@ -24,6 +24,7 @@ from tierwise.llm import (
     sharding,
     url_filter,
 )
+from tierwise.llm.storage import materialize
 
 URL_RULES = (
     url_filter.HostRule("org", "/", url_filter.ALLOW),
@@ -72,7 +73,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether the base limits and fitted cutoffs keep it."""
     measured = quality.measure_documents(_documents(spark, data_dir))
-    measured = quality.materialize(measured, "quality-measures")
+    measured = materialize(measured, "quality-measures")
     cutoffs = quality.calibrate(measured, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return quality.judge(measured, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"

@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 200
 TEXTS_PER_LANGUAGE = 1200
 MAX_TRAINING_CHARS = 20_000
-REJECTED_SHARE = 0.001
+REJECTED_SHARE = 0.002
 
 _ROWS = 1 << 16
 _WIDTH = 16

@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.storage import materialize
 from tierwise.llm.words import WORD_BREAKS, byte_codes, span_hashes, text_blocks, window_hashes, word_spans
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")

@@ -18,8 +18,8 @@ import heapq
 import json
 import re
 import struct
+from collections import defaultdict
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +70,7 @@ class Codec:
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.special else None
         self.split_words = regex.compile(WORD_PATTERN).findall
         self.wide_space = re.compile(r" \s| \Z").search
+        self.mark_ids = {c: struct.pack("<i", self.byte_ids[ord(c)]) for c in ".,;:!?"}
         self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
@@ -88,44 +89,55 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
         keys = [self.pieces(t) for t in texts]
-        pieces = set(chain.from_iterable(keys))
-        ids = {k: self.known[k] for k in pieces if k in self.known}
-        new = self.encode_pieces([k for k in pieces if k not in ids])
-        ids |= new
-        self.known |= new
+        pieces = set().union(*keys)
         if len(self.known) > CACHED_WORDS:
-            self.known = ids
-        return [b"".join(map(ids.__getitem__, own)) for own in keys]
+            self.known = {k: self.known[k] for k in pieces if k in self.known}
+        self.learn(pieces.difference(self.known))
+        ids_of = self.known.__getitem__
+        return [b"".join(map(ids_of, own)) for own in keys]
+
+    def learn(self, keys: set[str]) -> None:
+        """Add the token ids of new pieces to ``known``."""
+        plain, marked, others = set(), [], []
+        for key in keys:
+            if key.isalpha():
+                plain.add(key)
+            elif key[-1] in self.mark_ids and key[:-1].isalpha():
+                plain.add(key[:-1])
+                marked.append(key)
+            else:
+                others.append(key)
+        plain = list(plain.difference(self.known))
+        self.known.update(zip(plain, self.merge_words([" " + k for k in plain])))
+        for key in marked:
+            self.known[key] = self.known[key[:-1]] + self.mark_ids[key[-1]]
+        words = [self.words_of(k) for k in others]
+        distinct = list(set().union(*words).difference(self.special))
+        ids = dict(zip(distinct, self.merge_words(distinct)))
+        ids |= {t: struct.pack("<i", i) for t, i in self.special.items()}
+        self.known.update(zip(others, [b"".join([ids[w] for w in ws]) for ws in words]))
 
     def words_of(self, key: str) -> list[str]:
-        if key[0] == " ":
-            return [key[1:]] if key[1:] in self.special else self.split_words(key[1:])
-        if key.isalpha():
-            return [" " + key]
-        if key[-1] in ".,;:!?" and key[:-1].isalpha():
-            return [" " + key[:-1], key[-1]]
-        return self.split_words(" " + key)
-
-    def encode_pieces(self, keys: list[str]) -> dict[str, bytes]:
-        words = [self.words_of(k) for k in keys]
-        ids = self.merge_words([*{w for ws in words for w in ws if w not in self.special}])
-        ids |= {t: struct.pack("<i", i) for t, i in self.special.items()}
-        return {k: ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws]) for k, ws in zip(keys, words)}
+        if key[0] != " ":
+            return self.split_words(" " + key)
+        return [key[1:]] if key[1:] in self.special else self.split_words(key[1:])
 
-    def merge_words(self, words: list[str]) -> dict[str, bytes]:
+    def merge_words(self, words: list[str]) -> list[bytes]:
         """Token ids of words, the short ones of each length side by side."""
-        by_length: dict[int, list[bytes]] = {}
         raw = [w.encode() for w in words]
-        for w in raw:
-            by_length.setdefault(len(w), []).append(w)
-        ids = {}
-        for length, group in by_length.items():
+        by_length = defaultdict(list)
+        for i, w in enumerate(raw):
+            by_length[len(w)].append(i)
+        ids = [b""] * len(raw)
+        for length, places in by_length.items():
+            group = [raw[i] for i in places]
             if length > LONG_WORD:
-                ids |= {w: self.merge_long(self.byte_ids[list(w)].tolist()) for w in group}
+                merged = [self.merge_long(self.byte_ids[list(w)].tolist()) for w in group]
             else:
-                parts = np.frombuffer(b"".join(group), np.uint8).reshape(-1, length)
-                ids |= zip(group, self.merge_short(parts))
-        return {w: ids[r] for w, r in zip(words, raw)}
+                merged = self.merge_short(np.frombuffer(b"".join(group), np.uint8).reshape(-1, length))
+            for i, found in zip(places, merged):
+                ids[i] = found
+        return ids
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left << 32 | right
@@ -135,6 +147,12 @@ class Codec:
     def merge_short(self, words: np.ndarray) -> list[bytes]:
         """Merge words of one length, one per row of bytes."""
         out = [b""] * len(words)
+
+        def put(rows: np.ndarray, parts: np.ndarray) -> None:
+            ids, size = parts.astype("<i4").tobytes(), 4 * parts.shape[1]
+            for i, start in zip(rows.tolist(), range(0, len(ids), size)):
+                out[i] = ids[start : start + size]
+
         row = np.arange(len(words))
         ranks = self.byte_ranks[words[:, :-1], words[:, 1:]]
         parts = self.byte_ids[words]
@@ -143,8 +161,7 @@ class Codec:
             lowest = ranks[np.arange(len(at)), at]
             done = lowest == _NO_MERGE
             if done.any():
-                for i, ids in zip(row[done].tolist(), parts[done].astype("<i4")):
-                    out[i] = ids.tobytes()
+                put(row[done], parts[done])
                 row, parts, ranks, at, lowest = (x[~done] for x in (row, parts, ranks, at, lowest))
             each = np.arange(len(row))
             kept = np.arange(parts.shape[1] - 1)
@@ -154,8 +171,7 @@ class Codec:
             for side in (at - 1, at):
                 has = each[(side >= 0) & (side < ranks.shape[1])]
                 ranks[has, side[has]] = self.rank(parts[has, side[has]], parts[has, side[has] + 1])
-        for i, ids in zip(row.tolist(), parts.astype("<i4")):
-            out[i] = ids.tobytes()
+        put(row, parts)
         return out
 
     def merge_long(self, parts: list[int]) -> bytes:

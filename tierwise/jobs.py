@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.plans import audience, orders, reports, scoring, training
+from tierwise.plans import audience, history, orders, reports, scoring, training
 from tierwise.streaming import orders as stream_orders
 from tierwise.streaming import scoring as stream_scoring
 from tierwise.streaming import suppression as stream_suppression
@@ -92,6 +92,13 @@ JOBS: dict[str, Job] = {
     "test_cell_export": audience.test_cell_export,
     "reactivation_funnel": audience.reactivation_funnel,
     "reactivation_cell_balance": audience.reactivation_cell_balance,
+    # past campaigns and the next one
+    "lift_history": history.lift_history,
+    "reactivation_lift": history.reactivation_lift,
+    "campaign_mailing": history.campaign_mailing,
+    "send_volume_plan": history.send_volume_plan,
+    "calibrate_scores": history.calibrate_scores,
+    "next_campaign_scores": history.next_campaign_scores,
     # order history and ingest
     "purchase_features": orders.purchase_features,
     "merge_order_headers": orders.merge_order_headers,

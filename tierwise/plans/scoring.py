@@ -24,9 +24,9 @@ from tierwise.operators.scoring import (
 )
 from tierwise.operators.training import coefficient_ranking as rank_terms
 from tierwise.sources.files import read_csv_export, read_parquet_folder, write_csv, write_csv_export
-from tierwise.sources.model_table import save_model
-from tierwise.sources.storage import work_dir
-from tierwise.sources.tables import Warehouse
+from tierwise.sources.model_table import load_model, save_model
+from tierwise.sources.storage import replace_table, work_dir
+from tierwise.sources.tables import Warehouse, read_feature_file
 
 # Intercept used for class predictions: a class-balanced fit raises it from the
 # planning model's -3.784.
@@ -63,6 +63,24 @@ def score_customers(
     return written
 
 
+def score_saved_model(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    output_path: str,
+    file_format: str = "parquet",
+    table: str = "saved_model_scores",
+) -> DataFrame:
+    """Score a delivered feature file (Parquet or CSV) with a saved model and its clip bounds.
+
+    The scored rows replace those of an earlier run in ``table``, whose files lie
+    below ``output_path``; readers see the old or the new rows, never a mix.
+    """
+    model = load_model(spark, model_path)
+    features = read_feature_file(spark, features_path, ["customer_id", *model.features], file_format)
+    return replace_table(campaign.score_customers(features, model, clip_features=True), table, output_path)
+
+
 def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, data_dir)
 
@@ -240,13 +258,5 @@ def validate_campaign(
     return written
 
 
-def validation_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decile 1's figures from the post-campaign validation table."""
-    wh = Warehouse(spark, data_dir)
-    scored = scored_customers(spark, data_dir, subdeciles=False)
-    return campaign.lift_headline(campaign.validate_campaign(scored, wh.campaign_outcomes))
-
-
-
 def subdecile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.subdecile_profile(scored_customers(spark, data_dir))

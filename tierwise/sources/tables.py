@@ -8,10 +8,13 @@ at the scan. Column pruning and filter pushdown still reach the Parquet reader.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tierwise.sources.files import read_csv
+
 _S = T.StringType()
 _L = T.LongType()
 _I = T.IntegerType()
@@ -109,6 +112,34 @@ CAMPAIGN_OUTCOMES = _schema(
     ("recorded_date", _DATE),
 )
 
+CUSTOMER_LINKS = _schema(
+    ("customer_id", _S),
+    ("enterprise_id", _L),
+    ("linked_date", _DATE),
+)
+
+CAMPAIGNS = _schema(
+    ("campaign_id", _S),
+    ("campaign_type", _S),
+    ("window_start", _DATE),
+    ("window_end", _DATE),
+)
+
+DELIVERED_SCORES = _schema(
+    ("campaign_id", _S),
+    ("customer_id", _S),
+    ("predicted_score", _D),
+    ("model_decile", _I),
+    ("delivered_date", _DATE),
+)
+
+REACTIVATION_CELLS = _schema(
+    ("campaign_id", _S),
+    ("enterprise_id", _L),
+    ("segment", _S),
+    ("mailed_date", _DATE),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "customer_versions": CUSTOMER_VERSIONS,
     "order_headers": ORDER_HEADERS,
@@ -119,6 +150,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "email_safelist": EMAIL_SAFELIST,
     "customer_features": CUSTOMER_FEATURES,
     "campaign_outcomes": CAMPAIGN_OUTCOMES,
+    "customer_links": CUSTOMER_LINKS,
+    "campaigns": CAMPAIGNS,
+    "delivered_scores": DELIVERED_SCORES,
+    "reactivation_cells": REACTIVATION_CELLS,
 }
 
 
@@ -132,6 +167,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_feature_file(
+    spark: SparkSession, path: str, required: Sequence[str], file_format: str = "parquet"
+) -> DataFrame:
+    """A delivered feature file, ``parquet`` or headed ``csv``, with its declared types.
+
+    CSV columns are found by their header, in any order; columns without a declared
+    type are text. Raises when a required column is missing.
+    """
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"unknown file format {file_format}")
+    if file_format == "parquet":
+        found = spark.read.parquet(path)
+    else:
+        declared = {f.name: f for f in CUSTOMER_FEATURES.fields}
+        names = spark.read.option("header", "true").csv(path).columns
+        schema = T.StructType([declared.get(n, T.StructField(n, _S)) for n in names])
+        found = read_csv(spark, path, schema)
+    missing = sorted(set(required) - set(found.columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return found
+
+
 class Warehouse:
     """The tables of one data folder, read lazily with their declared schemas."""
 
@@ -177,3 +235,19 @@ class Warehouse:
     @property
     def campaign_outcomes(self) -> DataFrame:
         return self.table("campaign_outcomes")
+
+    @property
+    def customer_links(self) -> DataFrame:
+        return self.table("customer_links")
+
+    @property
+    def campaigns(self) -> DataFrame:
+        return self.table("campaigns")
+
+    @property
+    def delivered_scores(self) -> DataFrame:
+        return self.table("delivered_scores")
+
+    @property
+    def reactivation_cells(self) -> DataFrame:
+        return self.table("reactivation_cells")

@@ -78,6 +78,26 @@ def test_split_has_exact_sizes_and_is_reproducible(spark):
     assert sorted(out.select(*key).collect()) == sorted(again.select(*key).collect())
 
 
+@pytest.mark.parametrize("ranked_rows", [1_000_000, 2])
+def test_split_follows_the_order_of_keys_and_columns(spark, monkeypatch, ranked_rows):
+    from hashlib import md5
+
+    from tierwise.operators import training
+
+    # With a limit of two rows the key ranges are cut down to the last digit.
+    monkeypatch.setattr(training, "RANKED_ROWS", ranked_rows)
+    schema = "customer_id string, x double, purchased_in_campaign int"
+    many = [(f"c{i}", float(i), i % 2) for i in range(40)]
+    for rows in ([("a", 1.0, 0)] * 9 + [("a", None, 0), ("a", 0.5, 0)], many + many[:7] * 3, []):
+        out, plan = stratified_split(spark.createDataFrame(rows, schema))
+        order = sorted(rows, key=lambda r: (md5(f"42:split:{r[0]}".encode()).hexdigest(), r[1] is None, r[1] or 0))
+        expected = []
+        for label, quota in plan.quotas.items():
+            own = [r for r in order if r[2] == label]
+            expected += [(*r, "holdout" if i < quota else "train") for i, r in enumerate(own)]
+        assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, expected))
+
+
 def test_class_weights_sum_to_training_size(spark):
     df = spark.createDataFrame(_synthetic_rows(), COLS)
     w = class_weights(df).collect()

@@ -16,10 +16,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.hashing import seeded_key
@@ -29,8 +30,10 @@ from tierwise.operators.scoring import FEATURE_GROUPS, FEATURES, LABEL, ScoringM
 
 SPLIT_SEED = 42
 HOLDOUT_FRACTION = 0.2
-# Leading hex digits of the split key used to spread exact ranking over tasks.
-_KEY_PREFIX = 3
+# Hex digits of the split key by which rows are counted at a time, and all its digits.
+_KEY_PREFIX, _KEY_DIGITS = 3, 32
+# Rows of a key range that are ranked in one task.
+RANKED_ROWS = 1_000_000
 
 
 def eligible_rows(
@@ -80,6 +83,50 @@ def split_quotas(class_sizes: dict[int, int], fraction: float = HOLDOUT_FRACTION
     return SplitPlan(dict(class_sizes), quotas)
 
 
+def _boundary_ranges(
+    keyed: DataFrame, label: str, fraction: float
+) -> tuple[SplitPlan, dict[int, tuple[str, int]]]:
+    """The split plan, and per class the key prefix in which its holdout ends.
+
+    Beside the prefix stands how many holdout rows lie within it. Only counts per
+    prefix reach the driver, at most ``16**_KEY_PREFIX`` per class; a range with too
+    many rows to rank is cut again by further digits.
+    """
+
+    def counts(rows: DataFrame, length: int) -> dict[int, list[tuple[str, int]]]:
+        found: dict[int, list[tuple[str, int]]] = {}
+        prefix = F.substring("__key", 1, length)
+        for r in rows.groupBy(F.col(label).alias("c"), prefix.alias("p")).count().collect():
+            found.setdefault(int(r["c"]), []).append((r["p"], int(r["count"])))
+        return {c: sorted(parts) for c, parts in found.items()}
+
+    length = _KEY_PREFIX
+    parts = counts(keyed, length)
+    plan = split_quotas({c: sum(n for _, n in own) for c, own in parts.items()}, fraction)
+    left = {c: q for c, q in plan.quotas.items() if q > 0}
+    while left:
+        ranges, largest = {}, 0
+        for c, rest in left.items():
+            for prefix, n in parts[c]:
+                if rest <= n:
+                    ranges[c], largest = (prefix, rest), max(largest, n)
+                    break
+                rest -= n
+        if largest <= RANKED_ROWS or length >= _KEY_DIGITS:
+            return plan, ranges
+        length += _KEY_PREFIX
+        parts = counts(keyed.where(_in_ranges(label, ranges)), length)
+        left = {c: rest for c, (_, rest) in ranges.items()}
+    return plan, {}
+
+
+def _in_ranges(label: str, ranges: dict[int, tuple[str, int]]) -> Column:
+    inside = F.lit(False)
+    for c, (prefix, _) in ranges.items():
+        inside = inside | ((F.col(label) == c) & F.col("__key").startswith(prefix))
+    return inside
+
+
 def stratified_split(
     df: DataFrame,
     id_col: str = "customer_id",
@@ -92,60 +139,53 @@ def stratified_split(
     Within each class rows are ordered by the hex MD5 of ``seed:split:id``, then
     by the other columns in table order (NULLs last); the first quota rows are
     the holdout.
-    The order survives repartitioning and re-execution, unlike ``randomSplit``,
-    and the sizes are exact, unlike ``sampleBy``.
-
-    Exact ranks are computed without a global sort: identical rows are first
-    counted once (a repeated row never makes a hot task), rows are bucketed by
-    the leading hex digits of the key, bucket offsets (at most
-    ``classes * 16**3`` rows) are broadcast, and a window within each
-    (class, bucket) finishes the ranking.
+    NULL ids come first. The order survives repartitioning and re-execution, unlike
+    ``randomSplit``, and the sizes are exact, unlike ``sampleBy``.
+
+    Only the last holdout row of each class is looked up, by ranking the small key
+    range that holds it. It comes back as literals, so labelling the population is
+    a projection without a shuffle. When copies of that very row fall on both
+    sides, they are counted out anew.
     """
-    sizes = {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
-    plan = split_quotas(sizes, fraction)
     cols = df.columns
     others = [c for c in cols if c not in (id_col, label)]
-    keyed = df.withColumn("__key", seeded_key(id_col, seed, "split"))
-    distinct = keyed.groupBy("__key", *cols).agg(F.count(F.lit(1)).alias("__copies"))
-    distinct = distinct.withColumn("__bucket", F.substring("__key", 1, _KEY_PREFIX))
-    totals = distinct.groupBy(label, "__bucket").agg(F.sum("__copies").alias("__t"))
-    before_bucket = (
-        Window.partitionBy(label).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.select(
-        label, "__bucket", F.coalesce(F.sum("__t").over(before_bucket), F.lit(0)).alias("__off")
-    )
-    within = (
-        Window.partitionBy(label, "__bucket")
+    keyed = df.withColumn("__key", F.coalesce(seeded_key(id_col, seed, "split"), F.lit("")))
+    plan, ranges = _boundary_ranges(keyed, label, fraction)
+    quota = F.lit(0)
+    for c, (_, rest) in ranges.items():
+        quota = F.when(F.col(label) == c, rest).otherwise(quota)
+    before = (
+        Window.partitionBy(label)
         .orderBy("__key", id_col, *[F.col(c).asc_nulls_last() for c in others])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    quota = None
-    for c, q in plan.quotas.items():
-        cond = F.col(label) == F.lit(c)
-        quota = F.when(cond, F.lit(q)) if quota is None else quota.when(cond, F.lit(q))
-    quota = quota.otherwise(F.lit(0)) if quota is not None else F.lit(0)
-    ranked = (
-        distinct.join(F.broadcast(offsets), [label, "__bucket"])
-        .withColumn(
-            "__before", F.col("__off") + F.coalesce(F.sum("__copies").over(within), F.lit(0))
-        )
-        .withColumn(
-            "__holdout",
-            F.least(F.greatest(quota - F.col("__before"), F.lit(0)), F.col("__copies")),
-        )
+    last_rows = (
+        keyed.where(_in_ranges(label, ranges))
+        .groupBy("__key", *cols)
+        .agg(F.count(F.lit(1)).alias("__copies"))
+        .withColumn("__left", quota - F.coalesce(F.sum("__copies").over(before), F.lit(0)))
+        .where("__left > 0 AND __left <= __copies")
+        .collect()
     )
-    out = ranked.select(
-        *cols,
-        "__holdout",
-        F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias("__copy"),
-    ).select(
-        *cols,
-        F.when(F.col("__copy") <= F.col("__holdout"), F.lit("holdout"))
-        .otherwise(F.lit("train"))
-        .alias("split"),
-    )
-    return out, plan
+
+    def place(values: dict[str, Column]) -> Column:
+        """Comparable position of a row among those with its key, NULLs last."""
+        return F.struct(values[id_col], *[x for c in others for x in (values[c].isNull(), values[c])])
+
+    own = place({c: F.col(c) for c in cols})
+    split, recounted = F.lit("train"), []
+    for row in last_rows:
+        values = {c: F.lit(row[c]).cast(df.schema[c].dataType) for c in cols}
+        in_class, key, last = F.col(label) == row[label], F.col("__key"), place(values)
+        ahead = (key < row["__key"]) | ((key == row["__key"]) & (own <= last))
+        split = F.when(in_class, F.when(ahead, "holdout").otherwise("train")).otherwise(split)
+        if row["__left"] < row["__copies"]:
+            keyed = keyed.where(~(in_class & (key == row["__key"]) & (own == last)))
+            copies = df.sparkSession.range(row["__copies"])
+            side = F.when(F.col("id") < row["__left"], "holdout").otherwise("train")
+            recounted.append(copies.select(*[v.alias(c) for c, v in values.items()], side.alias("split")))
+    out = keyed.select(*cols, split.alias("split"))
+    return reduce(DataFrame.unionByName, recounted, out), plan
 
 
 def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:

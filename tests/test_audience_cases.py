@@ -55,6 +55,22 @@ def test_density_counts_raw_lines(spark):
     assert _ids(sx.high_density_customers(df)) == [1, 2, 3, 4]
 
 
+def test_reasons_count_each_customer_once(spark):
+    df = _master(
+        spark,
+        [dict(enterprise_id=i, address="9 ELM") for i in range(1, 5)]
+        + [dict(enterprise_id=1, deceased_flag="Y"), dict(enterprise_id=1, deceased_flag="Y", country="CAN")]
+        + [dict(enterprise_id=9, nixie_flag="X", address="1 OAK"), dict(enterprise_id=8, address="2 OAK")],
+    )
+    staff = _orders(spark, [dict(order_id=1, enterprise_id=7, email_address="A@LanternFulfil.example")])
+    expected = [("invalid_address", 2), ("internal_employee", 1), ("high_density", 4), ("deceased", 1), ("any", 6)]
+    for approximate in (False, True):
+        found = sx.suppression_reasons(df, staff, approximate).collect()
+        assert [tuple(r) for r in found] == expected
+    nobody = sx.suppression_reasons(df.limit(0), staff.limit(0)).collect()
+    assert [r["n_customers"] for r in nobody] == [0] * 5
+
+
 def _orders(spark, rows):
     base = dict(email_address="a@x.example", order_source="001",
                 merchandise_amount=None, shipping_amount=None,

@@ -31,6 +31,9 @@ COMPANY_DOMAINS = ("lanternmercantile.example", "lanternfulfil.example")
 # More than this many distinct customers on one street line is a crowded address.
 DENSITY_LIMIT = 3
 
+# Approximate counts are exact up to 2 to this power.
+SKETCH_BITS = 16
+
 REASONS = ("invalid_address", "internal_employee", "high_density", "deceased")
 
 
@@ -118,16 +121,16 @@ def high_density_customers(customers: DataFrame, limit: int = DENSITY_LIMIT) ->
     """Distinct customers with any record on a crowded street line (NULL lines never match).
 
     Records are reduced to distinct (address, customer) pairs first, so repeated
-    versions never reach the join; the crowded lines are matched with a
-    semi join that adaptive execution broadcasts when it is small and splits
-    when one line is hot.
+    versions never reach the join. The crowded lines are counted on the same pairs,
+    whose shuffle Spark reuses, and matched with a semi join that adaptive execution
+    broadcasts when it is small and splits when one line is hot.
     """
     pairs = (
         customers.where(F.col("address").isNotNull() & F.col("enterprise_id").isNotNull())
         .select("address", "enterprise_id")
         .distinct()
     )
-    crowded = address_density(customers, limit).where(F.col("address").isNotNull())
+    crowded = pairs.groupBy("address").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit)
     return pairs.join(crowded, "address", "left_semi").select("enterprise_id").distinct()
 
 
@@ -188,55 +191,32 @@ def suppression_reasons(
     customers: DataFrame,
     orders: DataFrame,
     approximate: bool = False,
-    lg_config_k: int = 16,
-    exact_below: int = 1000,
     **params,
 ) -> DataFrame:
     """Distinct customers per reason and in total ('any').
 
-    With ``approximate=True`` each reason's ids are folded into a HyperLogLog
-    sketch (``hll_sketch_agg``, 2**lg_config_k buckets, about 0.4% relative
-    error at the default), built map-side and merged; the total is the union of
-    the four sketches, so no id is shuffled twice. Reasons whose estimate is
-    under ``exact_below`` are counted exactly instead, so small counts are
-    always exact.
+    Exact counts reduce the reasons to one row of flags per customer. With
+    ``approximate=True`` ids are folded into theta sketches map-side instead, so no
+    id is shuffled: exact up to ``2**SKETCH_BITS`` customers, about 0.4% off beyond.
     """
-    spark = customers.sparkSession
     pairs = reason_ids(customers, orders, **params)
     everything = (*REASONS, "any")
-    order = F.array_position(F.array(*[F.lit(r) for r in everything]), F.col("reason"))
-    names = spark.createDataFrame([(r,) for r in everything], "reason string")
-
-    def exact(rows: DataFrame, reasons) -> DataFrame:
-        per = rows.where(F.col("reason").isin(*reasons)).distinct()
-        counts = per.groupBy("reason").agg(F.count(F.lit(1)).alias("n_customers"))
-        if "any" in reasons:
-            total = rows.select("enterprise_id").distinct().agg(
-                F.lit("any").alias("reason"), F.count(F.lit(1)).alias("n_customers")
-            )
-            counts = counts.unionByName(total)
-        return counts
-
-    if not approximate:
-        counts = exact(pairs, everything)
-    else:
-        sketches = pairs.groupBy("reason").agg(
-            F.hll_sketch_agg("enterprise_id", lg_config_k).alias("sketch")
+    if approximate:
+        sketches = pairs.rollup("reason").agg(F.theta_sketch_agg("enterprise_id", SKETCH_BITS).alias("sketch"))
+        counts = sketches.select(
+            F.coalesce("reason", F.lit("any")).alias("reason"),
+            F.theta_sketch_estimate("sketch").alias("n_customers"),
         )
-        union = sketches.agg(
-            F.lit("any").alias("reason"), F.hll_union_agg("sketch").alias("sketch")
+    else:
+        flags = [F.max((F.col("reason") == r).cast("int")).alias(r) for r in REASONS]
+        totals = pairs.groupBy("enterprise_id").agg(*flags, F.lit(1).alias("any")).agg(
+            *[F.sum(r).alias(r) for r in everything]
         )
-        estimates = {
-            r["reason"]: int(r["n"])
-            for r in sketches.unionByName(union)
-            .select("reason", F.hll_sketch_estimate("sketch").alias("n"))
-            .collect()
-        }
-        small = [r for r in everything if estimates.get(r, 0) < exact_below]
-        rows = [(r, n) for r, n in estimates.items() if r not in small]
-        counts = spark.createDataFrame(rows, "reason string, n_customers bigint")
-        if small:
-            counts = counts.unionByName(exact(pairs, small))
+        counts = totals.select(
+            F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("n_customers")) for r in everything])).alias("c")
+        ).select("c.*")
+    order = F.array_position(F.array(*[F.lit(r) for r in everything]), F.col("reason"))
+    names = customers.sparkSession.createDataFrame([(r,) for r in everything], "reason string")
     return (
         names.join(counts, "reason", "left")
         .select("reason", F.coalesce(F.col("n_customers"), F.lit(0)).cast("long").alias("n_customers"))

@@ -44,6 +44,14 @@ def test_long_words_merge_like_short_ones(vocabulary_path):
         assert codec.merge_long(codec.byte_ids[raw].tolist()) == codec.merge_short(raw[None])[0]
 
 
+def test_forgotten_words_are_merged_again(vocabulary_path, monkeypatch):
+    codec, fresh = (bpe.Codec(bpe.read_vocabulary(vocabulary_path)) for _ in range(2))
+    texts = ["one two, three.", "two three, four", "one, two! five?", "three. two,"]
+    expected = [codec.encode([t])[0] for t in texts]
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 0)
+    assert [fresh.encode([t])[0] for t in texts] == expected
+
+
 def test_decoding_null_unknown_and_broken_ids(spark, vocabulary_path):
     rows = spark.createDataFrame([(None,), ([],), ([72, 9_999_999],), ([128],)], "ids array<int>")
     found = rows.select(bpe.decode(F.col("ids"), bpe.read_vocabulary(vocabulary_path)).alias("t")).collect()

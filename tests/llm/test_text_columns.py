@@ -83,6 +83,29 @@ def test_language_of_texts_without_letters(make_docs):
     assert language.identify(docs, language.train(train.limit(0))).count() == 5
 
 
+WORDS = {
+    "en": "the house and water from people with morning small garden they were walking through never again between",
+    "de": "der Garten und das Wasser von Leuten mit kleinen Morgen sie gingen durch niemals wieder zwischen Haus",
+    "fi": "talo ja vesi ihmiset kanssa aamulla pieni puutarha he olivat kävelemässä läpi koskaan uudelleen välissä",
+}
+
+
+def made_up_texts(lang, first, count):
+    """Texts of random words of a language, made up for the tests."""
+    random, words = np.random.default_rng(first), WORDS[lang].split()
+    return [(first + i, " ".join(random.choice(words, 40)), lang) for i in range(count)]
+
+
+@pytest.mark.parametrize("known", [["en"], ["en", "de"]])
+def test_texts_in_no_known_language_are_rejected(make_docs, known):
+    model = language.train(make_docs([r for i, lang in enumerate(known) for r in made_up_texts(lang, 1000 * i, 300)]))
+    gibberish = [(9000 + i, f"xq{i}zv kkpw jjqx vvzt " * 10, None) for i in range(20)]
+    docs = make_docs([*made_up_texts("fi", 5000, 50), *gibberish, *made_up_texts("en", 7000, 200)])
+    rejected = {r["doc_id"]: r["rejected"] for r in language.identify(docs, model).collect()}
+    assert all(rejected[i] for i in rejected if i < 7000 or i >= 9000)
+    assert sum(rejected[i] for i in range(7000, 7200)) <= 10
+
+
 def test_quality_measures(make_docs, spark, tables):
     texts = [*ODD_TEXTS, "a b c a b c\na b c a b c\n\n\n \nq", "a a a a a", "# $$ x|y\nx\nx\n x"]
     docs = make_docs(list(enumerate(texts))).unionByName(spark.read.parquet(f"{tables}/documents.parquet"))

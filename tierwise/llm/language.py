@@ -4,8 +4,13 @@ A text is the average of the embeddings of its byte 2-, 3- and 4-grams, hashed
 into a fixed number of rows; a linear softmax on that average gives one
 probability per language. Embeddings and weights are trained together by
 stochastic gradient descent on a bounded sample of labelled texts. Part of the
-sample sets the softmax temperature and the score below which a prediction is
-rejected, so that about ``REJECTED_SHARE`` of good texts fall under it.
+sample is held out from the fit and sets the softmax temperature.
+
+The score compares the known languages with each other, so with one or two of them
+it says little about a text in none. A text's familiarity does: the average log
+share of its n-grams in the fitted texts. A prediction is rejected when its score or
+its familiarity is lower than in all but ``REJECTED_SHARE`` of the labelled texts
+outside the fit; where these are few, when it is lower than in every one of them.
 
 Texts that are NULL or hold no letter get the language ``und``, score 0, and are
 rejected.
@@ -18,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.words import text_blocks
@@ -29,11 +34,17 @@ MAX_LANGUAGES = 200
 TEXTS_PER_LANGUAGE = 1200
 MAX_TRAINING_CHARS = 20_000
 REJECTED_SHARE = 0.002
+# Share of the sample that is fitted; the rest is held out.
+FITTED_SHARE = 0.8
 
 _ROWS = 1 << 16
 _WIDTH = 16
 _EPOCHS = 3
 _RATE = 0.5
+# Ranks of the rejection limits are exact to one part in so many.
+_RANKS = 50_000
+# Texts are sampled by the remainder of their hash.
+_PLACES = 1_000_003
 # Bytes hashed at a time in one long text.
 _PIECE = 1 << 20
 
@@ -46,20 +57,23 @@ _FOLDED[[b for b in range(128) if not chr(b).isalpha()]] = 32
 @dataclass
 class LanguageModel:
     languages: list[str]
-    scores: np.ndarray  # one row of language scores per hashed n-gram
+    grams: np.ndarray  # a row per hashed n-gram: its language scores, then its log share
     bias: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
+    least_familiarity: float = -np.inf
 
-    def logits(self, text: np.ndarray) -> np.ndarray:
-        total, count = np.zeros(len(self.languages)), 0
+    def averages(self, text: np.ndarray) -> np.ndarray:
+        """Average row of the n-grams of a text."""
+        total, count = np.zeros(self.grams.shape[1]), 0
         for start in range(0, len(text), _PIECE):
             rows = subword_rows(text[max(0, start - 3) : start + _PIECE])
-            total += self.scores[rows].sum(axis=0, dtype=np.float64)
+            total += self.grams[rows].sum(axis=0, dtype=np.float64)
             count += len(rows)
-        return total / max(count, 1) + self.bias
+        return total / max(count, 1)
 
-    def probabilities(self, logits: np.ndarray) -> np.ndarray:
+    def probabilities(self, averages: np.ndarray) -> np.ndarray:
+        logits = averages[:, :-1] + self.bias
         scaled = np.exp((logits - logits.max(axis=-1, keepdims=True)) / self.temperature)
         return scaled / scaled.sum(axis=-1, keepdims=True)
 
@@ -77,43 +91,56 @@ def subword_rows(text: np.ndarray) -> np.ndarray:
     return np.concatenate(rows)
 
 
-def training_sample(labelled: DataFrame) -> list[tuple[str, str]]:
-    """A bounded, repeatable sample of distinct texts per language, as (language, text)."""
+def train(labelled: DataFrame) -> LanguageModel:
+    """Fit a model to the columns ``lang`` and ``text``; rows without either are left out."""
     rows = labelled.where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= MAX_TRAINING_CHARS)
     ).select("lang", "text", F.xxhash64("text").alias("key"))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("n"))
     sizes = sizes.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
     if not sizes:
-        return []
+        return fit([])
     # Keys are spread evenly, so a range of them holds a known share of the distinct texts.
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, TEXTS_PER_LANGUAGE / r["n"]))])
-    kept = rows.where(F.pmod("key", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-    kept = kept.groupBy("lang", "key").agg(F.first("text").alias("text"))
-    found = kept.limit(2 * TEXTS_PER_LANGUAGE * len(sizes)).collect()
-    return [(r["lang"], r["text"]) for r in sorted(found, key=lambda r: (r["key"], r["lang"]))]
+    ends = [(r["lang"], int(_PLACES * min(1.0, TEXTS_PER_LANGUAGE / r["n"]))) for r in sizes]
+    ends = F.broadcast(labelled.sparkSession.createDataFrame(ends, "lang string, end long"))
+    place = F.pmod("key", F.lit(_PLACES))
+    rows = rows.join(ends, "lang").withColumn("held", place >= F.col("end") * FITTED_SHARE)
+    sample = rows.where(place < F.col("end")).groupBy("lang", "key").agg(F.first("text").alias("text"), F.first("held").alias("held"))
+    sample = sample.limit(2 * TEXTS_PER_LANGUAGE * len(sizes)).collect()
+    # A language with few texts may have all of them held out; it is fitted to them instead.
+    fitted = {r["lang"] for r in sample if not r["held"]}
+    sample = sorted(sample, key=lambda r: (r["key"], r["lang"]))
+    model = fit([(r["lang"], r["text"], r["held"] and r["lang"] in fitted) for r in sample])
+    set_limits(model, rows.where(F.col("held") & F.col("lang").isin(fitted)))
+    return model
 
 
-def train(labelled: DataFrame) -> LanguageModel:
-    """Fit a model to the columns ``lang`` and ``text``; rows without either are left out."""
-    return fit(training_sample(labelled))
+def set_limits(model: LanguageModel, texts: DataFrame) -> None:
+    """Set the limits of rejection from good texts that the model was not fitted to."""
+    # Each of the two limits may reject half of the share.
+    lowest = [F.percentile_approx(f"p.{m}", REJECTED_SHARE / 2, _RANKS).alias(m) for m in ("score", "familiarity")]
+    found = texts.select(_predicted(model).alias("p")).agg(*lowest).first()
+    if found["score"] is not None:
+        model.least_score, model.least_familiarity = found["score"], found["familiarity"]
 
 
-def fit(sample: list[tuple[str, str]]) -> LanguageModel:
-    languages = sorted({lang for lang, _ in sample})
+def fit(sample: list[tuple[str, str, bool]]) -> LanguageModel:
+    """A model without limits of rejection from (language, text, whether held out)."""
+    languages = sorted({lang for lang, _, _ in sample})
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((_ROWS, 1), np.float32), np.zeros(1))
-    texts = [np.frombuffer(text.encode(), np.uint8) for _, text in sample]
-    classes = np.array([languages.index(lang) for lang, _ in sample])
-    held = np.arange(len(sample)) % 5 == 4
+        return LanguageModel([UNDETERMINED], np.zeros((_ROWS, 2), np.float32), np.zeros(1))
+    texts = [np.frombuffer(text.encode(), np.uint8) for _, text, _ in sample]
+    classes = np.array([languages.index(lang) for lang, _, _ in sample])
+    held = np.array([h for _, _, h in sample])
     random = np.random.default_rng(7)
     embeddings = random.uniform(-1 / _WIDTH, 1 / _WIDTH, (_ROWS, _WIDTH)).astype(np.float32)
     weights = np.zeros((_WIDTH, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
-    grams = {}
+    grams, known = {}, np.ones(_ROWS)
     for i in np.flatnonzero(~held):
         rows, counts = np.unique(subword_rows(texts[i]), return_counts=True)
         grams[i] = rows, (counts / counts.sum()).astype(np.float32)
+        known[rows] += counts
     for epoch in range(_EPOCHS):
         for i in random.permutation(np.flatnonzero(~held)):
             rows, shares = grams[i]
@@ -128,50 +155,55 @@ def fit(sample: list[tuple[str, str]]) -> LanguageModel:
             bias -= rate * 0.1 * error
             # Gradients of an average are tiny; the number of n-grams scales them back.
             embeddings[rows] -= np.outer(np.minimum(rate * shares * len(rows), 1), back)
-    model = LanguageModel(languages, embeddings @ weights, bias.astype(float))
+    familiarity = np.log(known / known.sum()).astype(np.float32)
+    model = LanguageModel(languages, np.column_stack([embeddings @ weights, familiarity]), bias.astype(float))
     if held.any():
-        _calibrate(model, np.array([model.logits(t) for t in np.array(texts, object)[held]]), classes[held])
+        _set_temperature(model, np.array([model.averages(texts[i]) for i in np.flatnonzero(held)]), classes[held])
     return model
 
 
-def _calibrate(model: LanguageModel, logits: np.ndarray, classes: np.ndarray) -> None:
-    """Set the temperature with the least held-out loss, then the rejection score."""
+def _set_temperature(model: LanguageModel, averages: np.ndarray, classes: np.ndarray) -> None:
+    """Set the temperature with the least held-out loss."""
 
     def loss(temperature: float) -> float:
         model.temperature = temperature
-        return -np.log(model.probabilities(logits)[np.arange(len(classes)), classes] + 1e-12).mean()
+        return -np.log(model.probabilities(averages)[np.arange(len(classes)), classes] + 1e-12).mean()
 
     model.temperature = min(np.geomspace(0.05, 20, 40), key=loss)
-    top = np.sort(model.probabilities(logits).max(axis=1))
-    # The k-th smallest of n scores leaves k / (n + 1) of further texts below it on average.
-    place = int(REJECTED_SHARE * (len(top) + 1))
-    model.least_score = float(top[place - 1]) if place else 0.0
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``rejected`` after its own columns.
-
-    Columns of these names in ``docs`` are replaced. Only ``text`` is read.
-    """
+def _predicted(model: LanguageModel) -> Column:
+    """Struct of the best language of ``text``, its score and the text's familiarity."""
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            logits = np.zeros((len(column), len(model.languages)))
+            averages = np.zeros((len(column), model.grams.shape[1]))
             for first, data, offsets in text_blocks(column):
                 for i in range(len(offsets) - 1):
-                    logits[first + i] = model.logits(data[offsets[i] : offsets[i + 1]])
-            chances = model.probabilities(logits)
+                    averages[first + i] = model.averages(data[offsets[i] : offsets[i + 1]])
+            chances = model.probabilities(averages)
             names = pa.array(model.languages).take(pa.array(chances.argmax(axis=1)))
-            yield pa.StructArray.from_arrays([names, pa.array(chances.max(axis=1))], ["lang", "score"])
+            yield pa.StructArray.from_arrays(
+                [names, pa.array(chances.max(axis=1)), pa.array(averages[:, -1])], ["lang", "score", "familiarity"]
+            )
+
+    return F.arrow_udf(predict, "lang string, score double, familiarity double")("text")
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``rejected`` after its own columns.
+
+    Columns of these names in ``docs`` are replaced. Only ``text`` is read.
+    """
 
-    predicted = F.arrow_udf(predict, "lang string, score double")
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("lang_pred", predicted("text"))
+    found = docs.withColumn("lang_pred", _predicted(model))
+    unfamiliar = F.col("lang_pred.familiarity") < model.least_familiarity
     score = F.when(has_letter, F.col("lang_pred.score")).otherwise(0.0)
     return found.withColumns(
         {
             "score": score,
-            "rejected": ~has_letter | (score < model.least_score),
+            "rejected": ~has_letter | (score < model.least_score) | unfamiliar,
             "lang_pred": F.when(has_letter, F.col("lang_pred.lang")).otherwise(UNDETERMINED),
         }
     )

@@ -90,10 +90,10 @@ WORDS = {
 }
 
 
-def made_up_texts(lang, first, count):
+def made_up_texts(lang, first, count, n_words=40):
     """Texts of random words of a language, made up for the tests."""
     random, words = np.random.default_rng(first), WORDS[lang].split()
-    return [(first + i, " ".join(random.choice(words, 40)), lang) for i in range(count)]
+    return [(first + i, " ".join(random.choice(words, n_words)), lang) for i in range(count)]
 
 
 @pytest.mark.parametrize("known", [["en"], ["en", "de"]])
@@ -106,6 +106,21 @@ def test_texts_in_no_known_language_are_rejected(make_docs, known):
     assert sum(rejected[i] for i in range(7000, 7200)) <= 10
 
 
+def test_languages_of_long_texts_only_are_learned(make_docs):
+    model = language.train(make_docs([*made_up_texts("en", 0, 100), *made_up_texts("fi", 5000, 40, n_words=4000)]))
+    assert model.languages == ["en", "fi"]
+    found = language.identify(make_docs(made_up_texts("fi", 8000, 50)), model).collect()
+    assert {r["lang_pred"] for r in found} == {"fi"}
+
+
+def test_every_one_of_many_languages_is_learned(make_docs):
+    # Made-up languages: each has letters of its own.
+    letters = [chr(0x4E00 + 20 * i) for i in range(250)]
+    docs = make_docs([(12 * i + k, f"{c * 3} {c * (k + 1)}", f"l{i:03}") for i, c in enumerate(letters) for k in range(12)])
+    model = language.train(docs)
+    assert len(model.languages) == 250
+
+
 def test_quality_measures(make_docs, spark, tables):
     texts = [*ODD_TEXTS, "a b c a b c\na b c a b c\n\n\n \nq", "a a a a a", "# $$ x|y\nx\nx\n x"]
     docs = make_docs(list(enumerate(texts))).unionByName(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -29,9 +29,11 @@ from pyspark.sql import functions as F
 from tierwise.llm.words import text_blocks
 
 UNDETERMINED = "und"
-# Bounds of the training sample: languages, texts of each, characters of a text.
-MAX_LANGUAGES = 200
+# Bounds of the training sample: texts of a language, texts in all while that leaves
+# every language ``LEAST_TEXTS``, and characters of a text.
 TEXTS_PER_LANGUAGE = 1200
+TRAINING_TEXTS = 240_000
+LEAST_TEXTS = 20
 MAX_TRAINING_CHARS = 20_000
 REJECTED_SHARE = 0.002
 # Share of the sample that is fitted; the rest is held out.
@@ -57,7 +59,8 @@ _FOLDED[[b for b in range(128) if not chr(b).isalpha()]] = 32
 @dataclass
 class LanguageModel:
     languages: list[str]
-    grams: np.ndarray  # a row per hashed n-gram: its language scores, then its log share
+    grams: np.ndarray  # a row per hashed n-gram: its embedding, then its log share
+    weights: np.ndarray  # a column per language, for the average embedding
     bias: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
@@ -73,7 +76,7 @@ class LanguageModel:
         return total / max(count, 1)
 
     def probabilities(self, averages: np.ndarray) -> np.ndarray:
-        logits = averages[:, :-1] + self.bias
+        logits = averages[:, :-1] @ self.weights + self.bias
         scaled = np.exp((logits - logits.max(axis=-1, keepdims=True)) / self.temperature)
         return scaled / scaled.sum(axis=-1, keepdims=True)
 
@@ -93,20 +96,20 @@ def subword_rows(text: np.ndarray) -> np.ndarray:
 
 def train(labelled: DataFrame) -> LanguageModel:
     """Fit a model to the columns ``lang`` and ``text``; rows without either are left out."""
-    rows = labelled.where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= MAX_TRAINING_CHARS)
-    ).select("lang", "text", F.xxhash64("text").alias("key"))
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.select("lang", "text", F.xxhash64("text").alias("key"))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("n"))
-    sizes = sizes.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = sizes.collect()
     if not sizes:
         return fit([])
+    wanted = min(TEXTS_PER_LANGUAGE, max(LEAST_TEXTS, TRAINING_TEXTS // len(sizes)))
     # Keys are spread evenly, so a range of them holds a known share of the distinct texts.
-    ends = [(r["lang"], int(_PLACES * min(1.0, TEXTS_PER_LANGUAGE / r["n"]))) for r in sizes]
+    ends = [(r["lang"], int(_PLACES * min(1.0, wanted / r["n"]))) for r in sizes]
     ends = F.broadcast(labelled.sparkSession.createDataFrame(ends, "lang string, end long"))
     place = F.pmod("key", F.lit(_PLACES))
     rows = rows.join(ends, "lang").withColumn("held", place >= F.col("end") * FITTED_SHARE)
-    sample = rows.where(place < F.col("end")).groupBy("lang", "key").agg(F.first("text").alias("text"), F.first("held").alias("held"))
-    sample = sample.limit(2 * TEXTS_PER_LANGUAGE * len(sizes)).collect()
+    sample = rows.where(place < F.col("end")).select("lang", "key", "held", _passage().alias("text"))
+    sample = sample.groupBy("lang", "key").agg(F.first("text").alias("text"), F.first("held").alias("held")).collect()
     # A language with few texts may have all of them held out; it is fitted to them instead.
     fitted = {r["lang"] for r in sample if not r["held"]}
     sample = sorted(sample, key=lambda r: (r["key"], r["lang"]))
@@ -115,6 +118,16 @@ def train(labelled: DataFrame) -> LanguageModel:
     return model
 
 
+def _passage() -> Column:
+    """``text``, or from a long one a passage that starts at the first letter after a random place."""
+    text, size = F.col("text"), F.length("text")
+    start = F.pmod("key", size).cast("int") + 1
+    # The start of the text follows its end, so a letter always comes.
+    turned = F.concat(F.substring(text, start, size), F.lit(" "), F.substring(text, F.lit(1), start - 1))
+    passage = F.substring(F.regexp_replace(turned, r"^\P{L}+", ""), 1, MAX_TRAINING_CHARS)
+    return F.when(size <= MAX_TRAINING_CHARS, text).otherwise(passage)
+
+
 def set_limits(model: LanguageModel, texts: DataFrame) -> None:
     """Set the limits of rejection from good texts that the model was not fitted to."""
     # Each of the two limits may reject half of the share.
@@ -128,9 +141,9 @@ def fit(sample: list[tuple[str, str, bool]]) -> LanguageModel:
     """A model without limits of rejection from (language, text, whether held out)."""
     languages = sorted({lang for lang, _, _ in sample})
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((_ROWS, 2), np.float32), np.zeros(1))
+        return LanguageModel([UNDETERMINED], np.zeros((_ROWS, 2), np.float32), np.eye(1), np.zeros(1))
     texts = [np.frombuffer(text.encode(), np.uint8) for _, text, _ in sample]
-    classes = np.array([languages.index(lang) for lang, _, _ in sample])
+    classes = np.searchsorted(languages, [lang for lang, _, _ in sample])
     held = np.array([h for _, _, h in sample])
     random = np.random.default_rng(7)
     embeddings = random.uniform(-1 / _WIDTH, 1 / _WIDTH, (_ROWS, _WIDTH)).astype(np.float32)
@@ -156,7 +169,9 @@ def fit(sample: list[tuple[str, str, bool]]) -> LanguageModel:
             # Gradients of an average are tiny; the number of n-grams scales them back.
             embeddings[rows] -= np.outer(np.minimum(rate * shares * len(rows), 1), back)
     familiarity = np.log(known / known.sum()).astype(np.float32)
-    model = LanguageModel(languages, np.column_stack([embeddings @ weights, familiarity]), bias.astype(float))
+    if len(languages) < _WIDTH:  # language scores are then shorter than embeddings
+        embeddings, weights = embeddings @ weights, np.eye(len(languages))
+    model = LanguageModel(languages, np.column_stack([embeddings, familiarity]), weights, bias.astype(float))
     if held.any():
         _set_temperature(model, np.array([model.averages(texts[i]) for i in np.flatnonzero(held)]), classes[held])
     return model

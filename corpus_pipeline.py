@@ -31,12 +31,15 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows with the same id one stays; documents without an id all stay.
+    Rows are told apart by id and text: rows that share an id, or have none, are
+    judged by their own texts. Those without an id stay only where no other does.
     """
-    docs = docs.select(COLUMNS)
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    with_id = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return with_id.unionByName(docs.where("doc_id IS NULL")).select(COLUMNS)
+    docs = docs.select(COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
+    found = near_duplicates.near_duplicates(docs.select(F.col("row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = docs.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select("first.row"), "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Word hashing, BPE, language and quality measures against plain versions."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -158,3 +159,15 @@ def test_fitted_cutoffs_reject_junk_and_keep_good_documents(spark, make_docs):
     assert not any(kept[r[0]] for r in junk) and not kept[9000] and not kept[9001]
     nothing = quality.calibrate(measured, labels.limit(0))
     assert quality.judge(measured, nothing).where("kept").count() == 1800
+
+
+def test_all_rules_together_keep_to_the_limit_of_false_rejection(spark):
+    # Made-up measures: every rule alone would reject 0.7 % of the good documents, each time others.
+    usual = {"n_words": 1000, "word_chars": 5000, "n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0, "n_lines": 1000}
+    odd = [{"n_symbols": 1500}, {"word_chars": 11000}, {"n_dup_lines": 800}, {"n_repeat_words": 450}]
+    rows = [usual | (odd[i % 4] if i < 1120 else {}) | {"doc_id": i, "good": 1} for i in range(40_000)]
+    rows += [usual | odd[i % 4] | {"doc_id": 50_000 + i, "good": 0} for i in range(20_000)]
+    docs = spark.createDataFrame(pd.DataFrame(rows)).withColumns({"stratum": F.lit("en"), "base_failed": F.lit(False)})
+    cutoffs = quality.calibrate(docs.drop("good"), docs.select("doc_id", F.col("good").alias("quality")))
+    good = quality.judge(docs, cutoffs).where("good = 1")
+    assert good.where("NOT kept").count() <= 0.01 * 40_000

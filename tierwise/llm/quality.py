@@ -1,12 +1,18 @@
 """Quality rules whose cutoffs limit the false rejection of good documents.
 
 Each rule rejects documents whose measure lies over a cutoff. Cutoffs are chosen
-per stratum (by default the language) from labelled documents: candidates are
-tested from the most lenient down, and one is admissible while an exact binomial
-test shows that at most ``false_rejection`` of good documents exceed it. The
-error rate of the tests is divided by the number of strata and rules, so all
-cutoffs hold together with probability ``1 - error``. A stratum with too few
-labels gets no cutoff and keeps everything.
+per stratum (by default the language) from labelled documents, in two steps:
+
+1. The bad documents and a third of the good ones give each rule the cutoff that
+   separates them best. From the most lenient candidates, all rules approach these
+   cutoffs together, in ``STEPS`` steps.
+2. The other good documents test the steps in this order. A step is admissible while
+   an exact binomial test shows that all its cutoffs together reject at most
+   ``false_rejection`` of good documents.
+
+The error rate of the tests is divided by the number of strata, so all cutoffs hold
+with probability ``1 - error``. A stratum with too few labels gets no cutoff and
+keeps everything.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.llm.storage import materialize
 from tierwise.llm.words import WORD_BREAKS, byte_codes, span_hashes, text_blocks, window_hashes, word_spans
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -37,6 +44,7 @@ RULES = {
 }
 # One good document rejected in error counts as much as so many bad ones kept.
 FALSE_REJECTION_WEIGHT = 5
+STEPS = 33
 
 
 def measure(text: Column) -> Column:
@@ -109,8 +117,46 @@ def calibrate(
     count). A document labelled both ways counts as good. Documents that fail
     the base limits are left out, since no rule decides them.
     """
+    judged = _judged(measured, labels)
+    steps = materialize(_steps(judged), "quality-steps")
+    strata = max(1, steps.count())
+
+    # Steps only get stricter, so those that keep a document come first.
+    kept_by = F.size(F.filter("steps", lambda cutoffs: ~_exceeds(cutoffs))).alias("first")
+    tested = judged.where("good = 0 OR NOT choosing").join(F.broadcast(steps), "stratum")
+    cells = tested.groupBy("stratum", kept_by).agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
+
+    def choose(cells_of_stratum: pd.DataFrame) -> pd.DataFrame:
+        good, bad = _counts(cells_of_stratum, STEPS)
+        step = admissible_cutoff(np.arange(STEPS), good, bad, false_rejection, error / strata)
+        return pd.DataFrame({"stratum": cells_of_stratum["stratum"].iloc[:1], "step": pd.array([step], "Int64")})
+
+    chosen = cells.groupBy("stratum").applyInPandas(choose, "stratum string, step int")
+    cutoffs = F.get("steps", F.col("step"))
+    return steps.join(chosen, "stratum", "left").select("stratum", *[cutoffs[rule].alias(rule) for rule in RULES])
+
+
+def _counts(cells: pd.DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Good and bad documents by the first of n cutoffs that they exceed."""
+    good, bad = (np.bincount(cells["first"], cells[k], n + 1).astype(int) for k in ("good", "bad"))
+    return good, bad
+
+
+def _judged(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled documents with ``good`` and whether they are among those that choose the steps."""
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("good"))
-    judged = measured.where(~F.col("base_failed")).join(marks, "doc_id")
+    choosing = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    return measured.where(~F.col("base_failed")).join(marks, "doc_id").withColumn("choosing", choosing)
+
+
+def _exceeds(cutoffs: Column) -> Column:
+    """Whether a measured document exceeds any of a struct of cutoffs; NULL cutoffs do not count."""
+    over = [F.coalesce(F.expr(value) > cutoffs[rule], F.lit(False)) for rule, (value, _) in RULES.items()]
+    return reduce(lambda a, b: a | b, over)
+
+
+def _steps(judged: DataFrame) -> DataFrame:
+    """``steps`` of every stratum: structs of cutoffs, from the most lenient to the best of each rule."""
     # The first candidate that a document exceeds; it then exceeds all later ones.
     firsts = [
         F.struct(
@@ -120,21 +166,24 @@ def calibrate(
         for rule, (value, cutoffs) in RULES.items()
     ]
     cells = (
-        judged.select("stratum", "good", F.explode(F.array(*firsts)).alias("x"))
+        judged.where("good = 0 OR choosing")
+        .select("stratum", "good", F.explode(F.array(*firsts)).alias("x"))
         .groupBy("stratum", "x.rule", "x.first")
         .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
     )
-    tests = max(1, judged.select("stratum").distinct().count()) * len(RULES)
 
-    def choose(cells_of_stratum: pd.DataFrame) -> pd.DataFrame:
-        row = {"stratum": cells_of_stratum["stratum"].iloc[0]}
+    def approach(cells_of_stratum: pd.DataFrame) -> pd.DataFrame:
+        steps = [{} for _ in range(STEPS)]
         for rule, (_, cutoffs) in RULES.items():
-            own = cells_of_stratum[cells_of_stratum["rule"] == rule]
-            good, bad = (np.bincount(own["first"], own[k], len(cutoffs) + 1).astype(int) for k in ("good", "bad"))
-            row[rule] = admissible_cutoff(cutoffs, good, bad, false_rejection, error / tests)
-        return pd.DataFrame([row])
+            good, bad = _counts(cells_of_stratum[cells_of_stratum["rule"] == rule], len(cutoffs))
+            gains = np.cumsum(bad - FALSE_REJECTION_WEIGHT * good)[: len(cutoffs)]
+            best = int(gains.argmax())
+            for i, step in enumerate(steps):
+                step[rule] = float(cutoffs[best * i // (STEPS - 1)]) if gains[best] > 0 else None
+        return pd.DataFrame({"stratum": cells_of_stratum["stratum"].iloc[:1], "steps": [steps]})
 
-    return cells.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"{r} double" for r in RULES))
+    fields = ", ".join(f"{rule}: double" for rule in RULES)
+    return cells.groupBy("stratum").applyInPandas(approach, f"stratum string, steps array<struct<{fields}>>")
 
 
 def admissible_cutoff(
@@ -172,7 +221,6 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``measured`` with ``kept``: it meets the base limits and every cutoff of its stratum."""
-    over = [F.coalesce(F.expr(value) > F.col(f"cutoffs.{rule}"), F.lit(False)) for rule, (value, _) in RULES.items()]
-    rejected = F.when(F.col("base_failed"), True).otherwise(reduce(lambda a, b: a | b, over))
+    rejected = F.col("base_failed") | _exceeds(F.col("cutoffs"))
     limits = cutoffs.select("stratum", F.struct(*RULES).alias("cutoffs"))
-    return measured.join(limits, "stratum", "left").withColumn("kept", ~rejected).drop("cutoffs")
+    return measured.join(F.broadcast(limits), "stratum", "left").withColumn("kept", ~rejected).drop("cutoffs")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tierwise.llm import (
     bpe,
+    conversations,
+    filter_audit,
     language,
     lines,
     mixing,
@@ -22,6 +24,7 @@ from tierwise.llm import (
     quality,
     secrets,
     sharding,
+    toxicity,
     url_filter,
 )
 from tierwise.llm.storage import materialize
@@ -33,6 +36,8 @@ URL_RULES = (
     url_filter.HostRule("com", "/fr/", url_filter.ALLOW),
     url_filter.HostRule("com", "/de/", url_filter.BLOCK),
 )
+# Score from which a document counts as toxic.
+TOXIC_FROM = 0.3
 # Words of a host that mark a URL as unwanted for the first training labels.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
@@ -162,3 +167,36 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.as_text(base).cast("binary"), 256).alias("base_sha256"),
         secrets.as_text(F.col("secrets")).alias("spans"),
     )
+
+
+def repair_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of every conversation.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.
+    """
+    reports, repaired = conversations.repair(conversations.in_order(turns))
+    digests = conversations.transcript_digests(repaired).withColumnRenamed("conv_id", "id")
+    found = reports.join(digests, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    return found.withColumn("repaired_sha256", F.coalesce("sha256", nothing)).drop("id", "sha256")
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, for every order they can run in."""
+    marks = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id")
+    marks = marks.agg(F.max("quality").alias("good"), F.max("toxic").alias("toxic"))
+    docs = _documents(spark, data_dir).select("doc_id", "text", "lang").join(marks, "doc_id", "left")
+    return filter_audit.play_orders(filter_audit.failures(docs.fillna(0, ["good", "toxic"])))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, from a model fitted to three quarters of the labelled ones.
+
+    A quarter, chosen by a checksum of ``doc_id``, is held out to measure accuracy.
+    """
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    docs = _documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -79,7 +79,7 @@ def test_audit_of_odd_rows(spark):
     marks = [(n % 2, int(n % 5 == 0)) for n in range(len(docs))]
     rows = [(*d, p or None, *m) for d, p, m in zip(docs, parts, marks)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, good int, toxic int")
-    assert counted(filter_audit.play_orders(filter_audit.failures(table))) == expected(docs, parts, marks)
+    assert counted(filter_audit.play_orders(filter_audit.failures(filter_audit.judge(table)))) == expected(docs, parts, marks)
 
 
 def test_audit_of_a_corpus(spark, tables):
@@ -91,7 +91,7 @@ def test_audit_of_a_corpus(spark, tables):
 
 def test_no_documents(spark):
     table = spark.createDataFrame([], "doc_id long, text string, lang string, good int, toxic int")
-    assert filter_audit.play_orders(filter_audit.failures(table)).count() == 0
+    assert filter_audit.play_orders(filter_audit.failures(filter_audit.judge(table))).count() == 0
 
 
 @pytest.mark.parametrize("size", [1, 7, 8, 9, 255, 256, 257, 600])

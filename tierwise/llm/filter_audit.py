@@ -145,23 +145,27 @@ def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner
     return distinct
 
 
-def failures(docs: DataFrame, part: str = "lang", filters: dict[str, str] = FILTERS) -> DataFrame:
-    """Documents per part (NULL as ``''``), failed filters, ``good`` and ``toxic``.
+def judge(docs: DataFrame, part: str = "lang", filters: dict[str, str] = FILTERS) -> DataFrame:
+    """``docs`` without its text, with ``part`` (NULL as ``''``), ``fails`` and the text's ``digest``.
 
-    ``docs`` has ``doc_id``, ``text``, the part's column, and ``good`` and ``toxic`` as 0 or 1.
-    ``fails`` holds the letters of the failed filters in order.
+    ``fails`` holds the letters of the failed filters in order, but for ``COPY``.
+    Other columns stay, unless their name is one of these or a measure's.
     """
-    failed = F.concat(*[F.when(F.expr(test), letter).otherwise("") for letter, test in filters.items()])
-    measured = docs.select(
-        "doc_id",
+    made = {"part", "fails", "digest", "text", "measured", *MEASURES}
+    judged = docs.select(
+        *[c for c in docs.columns if c not in made],
         F.coalesce(F.col(part), F.lit("")).alias("part"),
-        "good",
-        "toxic",
         F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"),
-        measure(F.col("text")).alias("m"),
-    ).select("doc_id", "part", "good", "toxic", "digest", "m.*")
+        measure(F.col("text")).alias("measured"),
+    )
+    failed = F.concat(*[F.when(F.expr(test), letter).otherwise("") for letter, test in filters.items()])
+    return judged.select("*", "measured.*").withColumn("fails", failed).drop("measured", *MEASURES)
+
+
+def failures(judged: DataFrame) -> DataFrame:
+    """Documents per ``part``, all failed filters, ``good`` and ``toxic`` (both 0 or 1)."""
     keys = ["digest", "part", "fails", "good", "toxic"]
-    rows = measured.withColumn("fails", failed).groupBy("doc_id", *keys).agg(F.count("*").alias("n"))
+    rows = judged.groupBy("doc_id", *keys).agg(F.count("*").alias("n"))
     cells = rows.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.min("doc_id").alias("first_id"),

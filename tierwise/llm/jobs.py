@@ -185,8 +185,9 @@ def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from each language, for every order they can run in."""
     marks = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id")
     marks = marks.agg(F.max("quality").alias("good"), F.max("toxic").alias("toxic"))
-    docs = _documents(spark, data_dir).select("doc_id", "text", "lang").join(marks, "doc_id", "left")
-    return filter_audit.play_orders(filter_audit.failures(docs.fillna(0, ["good", "toxic"])))
+    judged = filter_audit.judge(_documents(spark, data_dir).select("doc_id", "text", "lang"))
+    judged = judged.join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
+    return filter_audit.play_orders(filter_audit.failures(judged))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,12 +45,24 @@ def test_long_words_merge_like_short_ones(vocabulary_path):
         assert codec.merge_long(codec.byte_ids[raw].tolist()) == codec.merge_short(raw[None])[0]
 
 
-def test_forgotten_words_are_merged_again(vocabulary_path, monkeypatch):
-    codec, fresh = (bpe.Codec(bpe.read_vocabulary(vocabulary_path)) for _ in range(2))
-    texts = ["one two, three.", "two three, four", "one, two! five?", "three. two,"]
-    expected = [codec.encode([t])[0] for t in texts]
-    monkeypatch.setattr(bpe, "CACHED_WORDS", 0)
-    assert [fresh.encode([t])[0] for t in texts] == expected
+def test_texts_encode_alike_together_and_alone(vocabulary_path):
+    codec = bpe.Codec(bpe.read_vocabulary(vocabulary_path))
+    texts = pa.array(["one two, three.", "", "two  three, four", "one, two! five?\nsix", "three. two,"])
+    alone = [codec.encode(texts.slice(i, 1)).to_pylist()[0] for i in range(len(texts))]
+    assert alone == codec.encode(texts).to_pylist() == [i for part in bpe._slices(texts, np.full(5, 3), 7) for i in codec.encode(part).to_pylist()]
+
+
+def test_white_space_before_and_after_words(vocabulary_path):
+    from itertools import product
+
+    from tokenizers import Tokenizer
+
+    texts = ["".join(t) for n in range(1, 6) for t in product([" ", "\n", "\t", "a", "I'm."], repeat=n)]
+    library = [e.ids for e in Tokenizer.from_file(vocabulary_path).encode_batch(texts, add_special_tokens=False)]
+    codec = bpe.Codec(bpe.read_vocabulary(vocabulary_path))
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library
+    assert codec.decode(ids).to_pylist() == texts
 
 
 def test_decoding_null_unknown_and_broken_ids(spark, vocabulary_path):

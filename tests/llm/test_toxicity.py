@@ -52,9 +52,12 @@ def test_swaps_exchange_whole_words_of_a_group():
 
 def test_odd_texts_and_missing_labels(spark):
     odd = [None, "", "...", "x" * 50_000, "é " * 30_000, "Scum scum"]
-    rows = spark.createDataFrame([(t, n % 2) for n, t in enumerate(odd)] + [("no label", None), ("odd label", 7)], "text string, toxic int")
-    for labelled in (rows, rows.where("toxic = 1"), rows.where("toxic = 7")):
-        found = scores(spark, toxicity.train(labelled), odd)
+    texts = [*odd, "no label", "odd label", "two labels"]
+    docs = spark.createDataFrame([*enumerate(texts), (0, None), (None, "no id")], "doc_id long, text string")
+    marks = [(n, n % 2) for n in range(len(odd))] + [(6, None), (7, 7), (8, 0), (8, 1), (None, 1), (99, 0)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    for given in (labels, labels.where("toxic = 1"), labels.where("toxic = 7")):
+        found = scores(spark, toxicity.train(docs, given), odd)
         assert all(0 <= s <= 1 for s in found) and found[0] == found[1] == found[2]
 
 

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
 The vocabulary is a byte-level BPE file of the ``tokenizers`` library. A text is
-split into words by the GPT-2 pattern; each distinct word is merged once per
-Python worker and then looked up. A short word keeps its parts and the ranks of
+split into words by the GPT-2 pattern; the distinct pieces of a few million bytes of text
+are merged once, and nothing is kept from one run of texts to the next. A short word keeps its parts and the ranks of
 adjacent parts in two contiguous arrays: the smallest rank is found by a scan,
 one boundary is deleted and the two neighbouring ranks are refreshed. numpy does
 each such step for all new words of one length at once. Words over ``LONG_WORD``
@@ -19,6 +19,7 @@ import json
 import re
 import struct
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,9 +32,8 @@ from pyspark.sql import types as T
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_WORD = 200
-# Distinct pieces remembered per Python worker; when there are more, only the latest texts' stay.
-CACHED_WORDS = 300_000
-TEXTS_AT_ONCE = 1000
+# Bytes of text encoded at a time: more find more equal pieces, and take more memory.
+BYTES_AT_ONCE = 8_000_000
 _NO_MERGE = 1 << 60
 
 
@@ -44,19 +44,32 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _joined(parts: list[bytes], which: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen parts one after the other, and where each of them ends."""
+    pool = np.frombuffer(b"".join(parts), dtype=kind)
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // pool.itemsize
+    starts = np.cumsum(sizes) - sizes
+    lengths = sizes[which]
+    ends = np.cumsum(lengths)
+    at = np.repeat(starts[which] - ends + lengths, lengths)
+    at += np.arange(len(at))
+    return pool[at], ends
+
+
 class Codec:
     """One vocabulary; token ids are little-endian int32 bytes.
 
-    Where no white space follows a space, a text is cut at its spaces, which no word
-    of the pattern crosses. Other texts are cut by the pattern. Pieces not seen
-    before are merged together, many at a time.
+    Where no white space follows a space or a line feed, a text is cut before its spaces
+    and line feeds, which no word of the pattern crosses. Other texts are cut by the
+    pattern. A piece's key is the piece without its space; the first piece of a text,
+    and any other without a space, has a tab or its line feed in front.
     """
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         ids = spec["model"]["vocab"]
         symbols = _byte_symbols()
-        self.token_bytes = {i: bytes(symbols[c] for c in t) for t, i in ids.items() if set(t) <= symbols.keys()}
+        token_bytes = {i: bytes(symbols[c] for c in t) for t, i in ids.items() if set(t) <= symbols.keys()}
         self.byte_ids = np.array([ids[c] for c, _ in sorted(symbols.items(), key=lambda item: item[1])])
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
@@ -65,62 +78,63 @@ class Codec:
         self.pair_ranks = np.array([self.ranks[p] for p in self.pairs.tolist()])
         self.byte_ranks = self.rank(self.byte_ids[:, None], self.byte_ids)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
+        token_bytes |= {i: t.encode() for t, i in self.special.items()}
+        self.tokens = [token_bytes.get(i, b"") for i in range(max(token_bytes) + 2)]  # the last is no token
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.special else None
         self.split_words = regex.compile(WORD_PATTERN).findall
-        self.wide_space = re.compile(r" \s| \Z").search
+        self.wide_space = re.compile(r"[ \n]\s| \Z").search
         self.mark_ids = {c: struct.pack("<i", self.byte_ids[ord(c)]) for c in ".,;:!?"}
-        self.known: dict[str, bytes] = {}
+        self.line_feed = struct.pack("<i", self.byte_ids[10])
 
-    def pieces(self, text: str) -> list[str]:
-        """Keys of a text's pieces: a word after one space as it is, any other after a space."""
-        if not text:
-            return []
+    def is_plain(self, text: str) -> bool:
+        """Whether a text can be cut at its spaces and line feeds."""
+        return not self.wide_space(text) and not (self.special_pattern and self.special_pattern.search(text))
+
+    def keys_of(self, text: str) -> list[str]:
+        """Keys of the words of a text that is not plain."""
         if self.special_pattern and self.special_pattern.search(text):
             parts = self.special_pattern.split(text)
-            return [k for i, p in enumerate(parts) for k in ([" " + p] if i % 2 else self.pieces(p))]
-        if self.wide_space(text):
-            return [w[1:] if w[0] == " " and not w[1:2].isspace() and w[1:] else " " + w for w in self.split_words(text)]
-        keys = text.split(" ")
-        keys[0] = " " + keys[0]
-        return keys
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+            return [k for i, p in enumerate(parts) for k in (["\t" + p] if i % 2 else self.keys_of(p))]
+        return [w[1:] if w[0] == " " and w[1:] and not w[1].isspace() else "\t" + w for w in self.split_words(text)]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text."""
-        keys = [self.pieces(t) for t in texts]
-        pieces = set().union(*keys)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {k: self.known[k] for k in pieces if k in self.known}
-        self.learn(pieces.difference(self.known))
-        ids_of = self.known.__getitem__
-        return [b"".join(map(ids_of, own)) for own in keys]
-
-    def learn(self, keys: set[str]) -> None:
-        """Add the token ids of new pieces to ``known``."""
-        plain, marked, others = set(), [], []
+        plain = pa.array([self.is_plain(t) for t in texts.to_pylist()], pa.bool_())
+        cut = pc.replace_substring(texts.filter(plain), "\n", " \n")
+        cut = pc.split_pattern(pc.binary_join_element_wise("\t", cut, ""), " ")
+        others = [self.keys_of(t) for t in texts.filter(pc.invert(plain)).to_pylist()]
+        pieces = pa.concat_arrays([cut.flatten(), pa.array([k for own in others for k in own], pa.string())])
+        pieces = pieces.dictionary_encode()
+        ids, ends = _joined(self.ids_of(pieces.dictionary.to_pylist()), pieces.indices.to_numpy(), "<i4")
+        counts = np.append(pc.list_value_length(cut).to_numpy(zero_copy_only=False), [len(own) for own in others])
+        bounds = np.append(0, ends)[np.append(0, np.cumsum(counts)).astype(np.int64)]
+        found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        # Plain texts came first; put all back into their order.
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        return found.take(pa.array(np.argsort(np.argsort(~is_plain, kind="stable"))))
+
+    def ids_of(self, keys: list[str]) -> list[bytes]:
+        """Token ids of distinct keys."""
+        starts, words, ends = [], [], []
         for key in keys:
-            if key.isalpha():
-                plain.add(key)
-            elif key[-1] in self.mark_ids and key[:-1].isalpha():
-                plain.add(key[:-1])
-                marked.append(key)
+            start = end = b""
+            if key[:1] == "\n":
+                start, word = self.line_feed, key[1:]
             else:
-                others.append(key)
-        plain = list(plain.difference(self.known))
-        self.known.update(zip(plain, self.merge_words([" " + k for k in plain])))
-        for key in marked:
-            self.known[key] = self.known[key[:-1]] + self.mark_ids[key[-1]]
-        words = [self.words_of(k) for k in others]
-        distinct = list(set().union(*words).difference(self.special))
+                word = key[1:] if key[:1] == "\t" else " " + key
+            if word[-1:] in self.mark_ids and word[:-1].strip(" ").isalpha():
+                word, end = word[:-1], self.mark_ids[word[-1]]
+            starts.append(start)
+            words.append(word)
+            ends.append(end)
+        # What is no single word of letters is split by the pattern first.
+        split = {w: self.split_words(w) for w in set(words) if not w.strip(" ").isalpha() and w not in self.special}
+        distinct = list(set(words).difference(split, self.special).union(*split.values()))
         ids = dict(zip(distinct, self.merge_words(distinct)))
+        ids |= {w: b"".join([ids[part] for part in parts]) for w, parts in split.items()}
         ids |= {t: struct.pack("<i", i) for t, i in self.special.items()}
-        self.known.update(zip(others, [b"".join([ids[w] for w in ws]) for ws in words]))
-
-    def words_of(self, key: str) -> list[str]:
-        if key[0] != " ":
-            return self.split_words(" " + key)
-        return [key[1:]] if key[1:] in self.special else self.split_words(key[1:])
+        return [start + ids[word] + end for start, word, end in zip(starts, words, ends)]
 
     def merge_words(self, words: list[str]) -> list[bytes]:
         """Token ids of words, the short ones of each length side by side."""
@@ -198,13 +212,15 @@ class Codec:
                         heapq.heappush(heap, (found, left, new))
         return np.array([p for p in parts if p >= 0], dtype="<i4").tobytes()
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of token ids; ids outside the vocabulary add nothing."""
-        try:
-            parts = b"".join(map(self.token_bytes.__getitem__, ids))
-        except KeyError:
-            parts = b"".join([self.token_bytes.get(i, b"") for i in ids])
-        return parts.decode("utf-8", "replace")
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """Text of each list of token ids; ids outside the vocabulary add nothing."""
+        tokens, offsets = ids.values, ids.offsets.to_numpy()
+        which = pc.fill_null(tokens, -1).to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]]
+        which = np.where((which < 0) | (which >= len(self.tokens)), len(self.tokens) - 1, which)
+        data, ends = _joined(self.tokens, which, "u1")
+        bounds = np.append(0, ends)[offsets - offsets[0]].tolist()
+        data = data.tobytes()
+        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -219,18 +235,24 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+def _slices(column: pa.Array, sizes: np.ndarray, most: int) -> Iterator[pa.Array]:
+    """Runs of rows with at most ``most`` units each, or a single larger row."""
+    total, first = np.append(0, np.cumsum(sizes)), 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(total, total[first] + most, side="right")) - 1)
+        yield column.slice(first, last - first)
+        first = last
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """Token ids of a text column as ``array<int>``."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def token_ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        encoded = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            encoded += codec.encode([t or "" for t in texts[start : start + TEXTS_AT_ONCE].to_pylist()])
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        values = np.frombuffer(b"".join(encoded), dtype="<i4")
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+        codec, texts = _codec(vocabulary), texts.fill_null("")
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        found = [codec.encode(part) for part in _slices(texts, sizes, BYTES_AT_ONCE)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return token_ids(text)
 
@@ -241,8 +263,8 @@ def decode(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf(T.StringType())
     def texts(arrays: pa.Array) -> pa.Array:
         codec = _codec(vocabulary)
-        ids = pc.fill_null(arrays.values, -1).to_numpy(zero_copy_only=False)
-        ends = arrays.offsets.to_numpy()
-        return pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+        sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+        found = [codec.decode(part) for part in _slices(arrays, sizes, BYTES_AT_ONCE // 4)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
     return texts(ids)

@@ -197,7 +197,6 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
     docs = _documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
     scored = docs.select("doc_id", "held_out", toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -43,7 +43,7 @@ IDENTITY_TERMS = (
 SWAPS = 3
 SWAP_WEIGHT = 10.0
 
-# Texts are sampled by the remainder of their hash.
+# Labels are sampled by the remainder of a hash.
 _PLACES = 1_000_003
 _BITS = 18
 _LONGEST = 12
@@ -120,29 +120,28 @@ def _values(texts: pa.Array, used: np.ndarray) -> _Values:
 
 
 def train(
-    labelled: DataFrame, identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, swap_weight: float = SWAP_WEIGHT
+    docs: DataFrame,
+    labels: DataFrame,
+    identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
+    swap_weight: float = SWAP_WEIGHT,
 ) -> ToxicityModel:
-    """Fit a model to the columns ``text`` and ``toxic`` (1 or 0; other rows do not count)."""
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select("toxic", "text", F.xxhash64("text").alias("key"))
-    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.approx_count_distinct("key").alias("n")).collect()}
-    # Texts are taken by their hash, so equal ones come together and count as one with a weight.
-    shares = {toxic: min(1.0, TEXTS_PER_CLASS / n) for toxic, n in sizes.items()}
+    """Fit a model to ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``).
+
+    Only labels of 1 and 0 count; a document with both is toxic. The sample is drawn
+    from the labels, so that only its few ids are sent to the documents.
+    """
+    marks = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    shares = {r["toxic"]: min(1.0, TEXTS_PER_CLASS / r["count"]) for r in marks.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, shares.get(1, 0.0)).otherwise(shares.get(0, 0.0))
-    place = F.pmod("key", F.lit(_PLACES)) / _PLACES
+    taken = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES)) < share * _PLACES)
     # A long text gives a passage from a random place.
-    start = F.pmod("key", F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
-    passage = F.lower(F.substring("text", start, F.lit(TRAINING_CHARS)))
-    sample = (
-        rows.where(place < share)
-        .groupBy("toxic", "key")
-        .agg(F.coalesce(F.first(passage), F.lit("")).alias("text"), F.count("*").alias("n"))
-        .toArrow()
-        .sort_by([("key", "ascending"), ("toxic", "ascending")])
-    )
+    start = F.pmod("doc_id", F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
+    passage = F.coalesce(F.lower(F.substring("text", start, F.lit(TRAINING_CHARS))), F.lit(""))
+    sample = docs.select("doc_id", passage.alias("text")).join(F.broadcast(taken), "doc_id")
+    sample = sample.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")
     toxic = sample["toxic"].to_numpy()
-    weights = sample["n"].to_numpy() / np.array([shares[t] for t in toxic.tolist()])
-    texts = pa.chunked_array(sample["text"].chunks, pa.string()).combine_chunks()
-    return fit(texts, toxic.astype(float), weights, identity_terms, swap_weight)
+    weights = np.array([1 / shares[t] for t in toxic.tolist()])
+    return fit(pa.array(sample["text"].to_pylist(), pa.string()), toxic.astype(float), weights, identity_terms, swap_weight)
 
 
 def swapped(text: str, groups: tuple[tuple[str, ...], ...], shift: int) -> str:

@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
 The vocabulary is a byte-level BPE file of the ``tokenizers`` library. A text is
-split into words by the GPT-2 pattern; the distinct pieces of a few million bytes of text
-are merged once, and nothing is kept from one run of texts to the next. A short word keeps its parts and the ranks of
-adjacent parts in two contiguous arrays: the smallest rank is found by a scan,
-one boundary is deleted and the two neighbouring ranks are refreshed. numpy does
-each such step for all new words of one length at once. Words over ``LONG_WORD``
-bytes use a heap of ranks instead, so no word costs quadratic time.
+split into words by the GPT-2 pattern; the distinct pieces of a few million bytes of
+text are merged once, and nothing is kept from one run of texts to the next. A short
+word keeps its parts and the ranks of adjacent parts in two contiguous arrays: the
+smallest rank is found by a scan, one boundary is deleted and the two neighbouring
+ranks are refreshed. numpy does each such step for all new words of one length at
+once. Words over ``LONG_WORD`` bytes use a heap of ranks instead, so no word costs
+quadratic time.
 
 NULL and empty texts have no tokens. Special tokens that occur in a text are
 encoded as themselves, as the library does by default.
@@ -263,8 +264,9 @@ def decode(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf(T.StringType())
     def texts(arrays: pa.Array) -> pa.Array:
         codec = _codec(vocabulary)
-        sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.list_value_length(arrays).to_numpy(zero_copy_only=False)
         found = [codec.decode(part) for part in _slices(arrays, sizes, BYTES_AT_ONCE // 4)]
         return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
-    return texts(ids)
+    # Without a function between them, Spark would encode again to decode what ``encode`` gives.
+    return texts(F.coalesce(ids, F.array().cast("array<int>")))

@@ -193,7 +193,7 @@ def test_suppression_stream_restart_gives_the_list(spark, data_root, scratch_dir
         read_table(spark, data_dir, name).repartition(3).write.parquet(f"{src}/{name}.parquet")
     table = "suppression_stream_case"
     replace_table(spark.createDataFrame([], "enterprise_id bigint"), table)
-    args = (spark, src, f"{scratch_dir}/checkpoint", f"{scratch_dir}/pairs", table)
+    args = (spark, src, f"{scratch_dir}/checkpoint", table)
     first = stream.start_suppression_stream(
         *args, max_files_per_trigger=1, available_now=False, interval="1 day"
     )
@@ -207,3 +207,22 @@ def test_suppression_stream_restart_gives_the_list(spark, data_root, scratch_dir
     final = spark.table(table)
     assert partial <= final.count()
     assert rows_of_spark(final) == rows_of_spark(audience.suppressed_ids(spark, data_dir))
+
+
+def test_state_of_a_street_line_is_bounded():
+    import pandas as pd
+
+    from tierwise.streaming.suppression import crowded_lines
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, passed = State(), []
+    for ids in ([1, 1], [2, 1], [3], [3, 4], [5], [1, 6, 6]):
+        rows = pd.DataFrame({"enterprise_id": ids})
+        passed.append([i for found in crowded_lines(3)(("1 MAIN ST",), iter([rows]), state) for i in found["enterprise_id"]])
+        assert len(state.get[0]) <= 3
+    assert passed == [[], [], [], [1, 2, 3, 4], [5], [1, 6]]

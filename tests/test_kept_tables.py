@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import rows_of_spark
 from tierwise.operators.campaign import DRIVER_LABELS, GROUP_ORDER, campaign_kpis, top_tier_driver
@@ -11,6 +12,7 @@ from tierwise.plans import orders
 from tierwise.sources.storage import replace_table
 from tierwise.sources.tables import ORDER_HEADERS, read_table
 from tierwise.streaming import orders as stream_orders
+from tierwise.streaming import scoring as stream_scoring
 from tierwise.streaming import suppression
 
 
@@ -31,6 +33,21 @@ def test_second_runs_resume_and_keep_listed_customers(spark, data_root):
     assert rows_of_spark(stream_orders.streaming_order_ingest(spark, data_dir)) == ingested
 
 
+def test_later_runs_read_only_new_files(spark, data_root, scratch_dir):
+    streams = {"order_headers": stream_orders.streaming_daily_orders, "customer_features": stream_scoring.streaming_feature_scoring}
+    for name, run in streams.items():
+        rows = read_table(spark, f"{data_root}/sf0.001", name)
+        target, early = f"{scratch_dir}/{name}.parquet", F.pmod(F.xxhash64(rows.columns[0]), F.lit(2)) == 0
+        rows.where(early).coalesce(1).write.parquet(target)
+        first = run(spark, scratch_dir).count()
+        assert run(spark, scratch_dir).count() == first
+        # Without the files that were read before, only a run that resumes still has their rows.
+        rows.where(~early).coalesce(1).write.mode("overwrite").parquet(target)
+        found = rows_of_spark(run(spark, scratch_dir))
+        rows.write.parquet(f"{scratch_dir}/whole/{name}.parquet")
+        assert found == rows_of_spark(run(spark, f"{scratch_dir}/whole"))
+
+
 def test_replaced_table_shows_new_columns(spark):
     replace_table(spark.createDataFrame([(1,)], "a int"), "columns_case")
     found = replace_table(spark.createDataFrame([("x", 2)], "b string, c int"), "columns_case")

@@ -25,7 +25,7 @@ from tierwise.operators.scoring import (
 from tierwise.operators.training import coefficient_ranking as rank_terms
 from tierwise.sources.files import read_csv_export, read_parquet_folder, write_csv, write_csv_export
 from tierwise.sources.model_table import load_model, save_model
-from tierwise.sources.storage import replace_table, work_dir
+from tierwise.sources.storage import replace_table, table_for, work_dir
 from tierwise.sources.tables import Warehouse, read_feature_file
 
 # Intercept used for class predictions: a class-balanced fit raises it from the
@@ -69,13 +69,15 @@ def score_saved_model(
     model_path: str,
     output_path: str,
     file_format: str = "parquet",
-    table: str = "saved_model_scores",
+    table: str | None = None,
 ) -> DataFrame:
     """Score a delivered feature file (Parquet or CSV) with a saved model and its clip bounds.
 
-    The scored rows replace those of an earlier run in ``table``, whose files lie
-    below ``output_path``; readers see the old or the new rows, never a mix.
+    The scored rows replace those of an earlier run in ``table`` (by default one per
+    output path), whose files lie below ``output_path``; readers of the table see the
+    old or the new rows, never a mix. Files of earlier runs stay, so read the table.
     """
+    table = table or table_for("saved_model_scores", output_path)
     model = load_model(spark, model_path)
     features = read_feature_file(spark, features_path, ["customer_id", *model.features], file_format)
     return replace_table(campaign.score_customers(features, model, clip_features=True), table, output_path)

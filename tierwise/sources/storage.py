@@ -115,6 +115,14 @@ def progress_dir(spark: SparkSession, table: str) -> str:
     return table_property(spark, table, "stream_progress", work_dir(spark, table))
 
 
+def stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder in the warehouse where a stream over one source folder keeps its output and progress.
+
+    It is the same for every run, so a later run goes on where the last one stopped.
+    """
+    return f"{_warehouse_root(spark)}/{table_for(name, data_dir)}"
+
+
 def bucketed_table(
     spark: SparkSession,
     name: str,
@@ -182,6 +190,7 @@ __all__ = [
     "publish_buckets",
     "progress_dir",
     "replace_table",
+    "stream_dir",
     "table_for",
     "table_property",
     "work_dir",

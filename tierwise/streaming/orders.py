@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators.orders import daily_orders, latest_loads, on_time
 from tierwise.plans.orders import ORDER_BUCKETS, current_orders, upsert_orders
-from tierwise.sources.storage import bucketed_table, progress_dir, table_for, work_dir
+from tierwise.sources.storage import bucketed_table, progress_dir, stream_dir, table_for
 from tierwise.sources.streams import read_table_stream
 from tierwise.sources.tables import ORDER_HEADERS
 
@@ -108,7 +108,7 @@ def daily_totals(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the on-time load stream over everything available, then total each day."""
-    base = work_dir(spark, "daily_orders")
+    """Log the on-time loads that have arrived since the last run, then total each day over all runs."""
+    base = stream_dir(spark, "on_time_orders", data_dir)
     start_daily_orders(spark, data_dir, f"{base}/checkpoint", f"{base}/on_time_loads").awaitTermination()
     return daily_totals(spark, f"{base}/on_time_loads")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators.scoring import FIXED_MODEL, SHARE_COLS, ScoringModel, score_rows
-from tierwise.sources.storage import work_dir
+from tierwise.sources.storage import stream_dir
 from tierwise.sources.streams import read_table_stream
 
 
@@ -43,7 +43,7 @@ def start_feature_scoring(
 
 
 def streaming_feature_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score everything available as a stream; return the sink's rows."""
-    base = work_dir(spark, "feature_scoring")
+    """Score all rows that have arrived since the last run; return the scores of every run."""
+    base = stream_dir(spark, "streamed_scores", data_dir)
     start_feature_scoring(spark, data_dir, f"{base}/scored", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/scored")

@@ -1,29 +1,25 @@
 """Streaming do-not-contact list: suppress customers as records and orders arrive.
 
-The master and order streams are projected to one shape and unioned. In each
-micro-batch:
-
-- records failing an address test or flagged deceased, and orders with a staff
-  e-mail, suppress their customer directly;
-- the batch's distinct (street line, customer) pairs are appended to a pair
-  store partitioned by a hash of the street line; for the lines touched by the
-  batch, the number of distinct customers is recounted over the matching store
-  partitions only, and every customer on a line that now has more than three
-  is suppressed, including those seen earlier;
-- only ids not already on the list are appended.
-
-The list only grows. Re-running a batch after a stop appends nothing new:
-repeated pairs in the store do not change distinct counts, and ids already on
-the list are filtered out.
+Records failing an address test or flagged deceased, and orders with a staff e-mail,
+suppress their customer directly. For crowded street lines the stream keeps a small
+state per line: the customers seen there, at most as many as a line may have, or a mark
+that it is crowded. The first customer too many suppresses all of them, and everyone
+who comes later is suppressed on arrival. So a micro-batch costs what its own rows and
+lines cost, however long the stream has run.
+
+The list only grows. A customer's id passes once, which the stream's state remembers.
+A batch that is repeated after a stop adds only ids that are not on the list yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tierwise.operators.suppression import (
     COMPANY_DOMAINS,
@@ -33,41 +29,66 @@ from tierwise.operators.suppression import (
     invalid_address_condition,
     staff_email_condition,
 )
-from tierwise.sources.storage import append_table, fresh_table, progress_dir, replace_table, table_for, table_property
+from tierwise.sources.storage import append_table, fresh_table, progress_dir, replace_table, table_for
 from tierwise.sources.streams import read_table_stream
 
 STREAM_TABLE = "dm_suppression"
-PAIR_BUCKETS = 32
-PAIR_SCHEMA = "address string, enterprise_id bigint, bucket int"
 
 
-def _events(
+def crowded_lines(limit: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """State function of a street line: passes on the customers of lines with more than ``limit``.
+
+    The state is the line's customers, or none and a mark once it is crowded.
+    """
+
+    def update(line: tuple, arriving: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, crowded = state.get if state.exists else ([], False)
+        for rows in arriving:
+            ids = set(rows["enterprise_id"].tolist())
+            if not crowded:
+                ids |= set(known)
+                crowded = len(ids) > limit
+                known = [] if crowded else sorted(ids)
+            if crowded:
+                yield pd.DataFrame({"enterprise_id": sorted(ids)})
+        state.update((known, crowded))
+
+    return update
+
+
+def _suppressed(
     spark: SparkSession,
     data_dir: str,
     sites: Sequence[str],
     domains: Sequence[str],
+    limit: int,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    records = read_table_stream(
-        spark, data_dir, "customer_versions", max_files_per_trigger
-    ).select(
-        F.col("enterprise_id"),
-        F.col("address"),
-        (invalid_address_condition(sites) | deceased_condition()).alias("direct"),
-    )
-    orders = read_table_stream(spark, data_dir, "order_headers", max_files_per_trigger).select(
-        F.col("enterprise_id"),
-        F.lit(None).cast("string").alias("address"),
-        staff_email_condition(domains).alias("direct"),
+    """Stream of suppressed ids, each once."""
+    records = read_table_stream(spark, data_dir, "customer_versions", max_files_per_trigger)
+    orders = read_table_stream(spark, data_dir, "order_headers", max_files_per_trigger)
+    crowded = (
+        records.where("address IS NOT NULL AND enterprise_id IS NOT NULL")
+        .select("address", "enterprise_id")
+        .groupBy("address")
+        .applyInPandasWithState(
+            crowded_lines(limit),
+            "enterprise_id long",
+            "customers array<long>, crowded boolean",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
-    return records.unionByName(orders).where(F.col("enterprise_id").isNotNull())
+    direct = records.where(invalid_address_condition(sites) | deceased_condition()).select("enterprise_id")
+    staff = orders.where(staff_email_condition(domains)).select("enterprise_id")
+    found = crowded.unionByName(direct).unionByName(staff)
+    return found.where(F.col("enterprise_id").isNotNull()).dropDuplicates(["enterprise_id"])
 
 
 def start_suppression_stream(
     spark: SparkSession,
     data_dir: str,
     checkpoint: str,
-    pair_store: str,
     table: str = STREAM_TABLE,
     sites: Sequence[str] = COMPANY_SITES,
     domains: Sequence[str] = COMPANY_DOMAINS,
@@ -75,57 +96,19 @@ def start_suppression_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
-    buckets: int = PAIR_BUCKETS,
 ) -> StreamingQuery:
-    """Append newly suppressed ids to ``table`` as records and orders arrive.
-
-    The pair store is partitioned into hash buckets of the street line, so a
-    micro-batch reads back only the buckets its lines fall into. Their number
-    (``buckets`` for a new list) is stored with ``table``, so pairs written earlier
-    are found again whatever the default has become.
-    """
-    buckets = int(table_property(spark, table, "pair_buckets", str(buckets)))
+    """Append newly suppressed ids to ``table`` as records and orders arrive."""
+    added = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        try:
-            direct = batch.where("direct").select("enterprise_id")
-            pairs = (
-                batch.where(F.col("address").isNotNull())
-                .select("address", "enterprise_id")
-                .distinct()
-                .withColumn("bucket", F.pmod(F.xxhash64("address"), F.lit(buckets)).cast("int"))
-            )
-            touched = sorted(int(r[0]) for r in pairs.select("bucket").distinct().collect())
-            found = direct
-            if touched:
-                pairs.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(
-                    pair_store
-                )
-                # Only the buckets of this batch's street lines are read back.
-                store = (
-                    session.read.schema(PAIR_SCHEMA)
-                    .parquet(pair_store)
-                    .where(F.col("bucket").isin(*touched))
-                )
-                lines = pairs.select("address").distinct()
-                crowded = (
-                    store.join(lines, "address", "left_semi")
-                    .groupBy("address")
-                    .agg(F.count_distinct("enterprise_id").alias("n"))
-                    .where(F.col("n") > limit)
-                )
-                dense = store.join(crowded, "address", "left_semi").select("enterprise_id")
-                found = found.unionByName(dense)
-            listed = session.table(table).select("enterprise_id")
-            fresh = found.distinct().join(listed, "enterprise_id", "left_anti")
-            append_table(fresh, table)
-        finally:
-            batch.unpersist()
+        # Only the first batch of a run can repeat one that was added before a stop.
+        if not added:
+            batch = batch.join(batch.sparkSession.table(table).select("enterprise_id"), "enterprise_id", "left_anti")
+        append_table(batch, table)
+        added.append(batch_id)
 
     writer = (
-        _events(spark, data_dir, sites, domains, max_files_per_trigger)
+        _suppressed(spark, data_dir, sites, domains, limit, max_files_per_trigger)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
     )
@@ -146,7 +129,5 @@ def streaming_suppression_list(
     if not spark.catalog.tableExists(table):
         replace_table(spark.createDataFrame([], "enterprise_id bigint"), table)
     base = progress_dir(spark, table)
-    start_suppression_stream(
-        spark, data_dir, f"{base}/checkpoint", f"{base}/pairs", table
-    ).awaitTermination()
+    start_suppression_stream(spark, data_dir, f"{base}/line-states", table).awaitTermination()
     return fresh_table(spark, table)

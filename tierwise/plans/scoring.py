@@ -23,7 +23,7 @@ from tierwise.operators.scoring import (
     score_rows,
 )
 from tierwise.operators.training import coefficient_ranking as rank_terms
-from tierwise.sources.files import read_csv_export, read_parquet_folder, write_csv, write_csv_export
+from tierwise.sources.files import read_csv_export, read_csv_with_rejects, read_parquet_folder, write_csv, write_csv_export
 from tierwise.sources.model_table import load_model, save_model
 from tierwise.sources.storage import replace_table, table_for, work_dir
 from tierwise.sources.tables import Warehouse, read_feature_file
@@ -260,5 +260,26 @@ def validate_campaign(
     return written
 
 
+def validate_scored_file(
+    spark: SparkSession, scores_path: str, outcomes_path: str, output_path: str | None = None
+) -> DataFrame:
+    """Conversion and lift per decile of a delivered scored file against an outcome file, both CSV.
+
+    Deciles are those of the file. Malformed lines count nowhere; they are written with
+    a reason below ``output_path`` (``quarantine``, by file), beside the lift table and
+    decile 1's headline figures. That folder must be new.
+    """
+    out = output_path or work_dir(spark, "validate_scored_file")
+    score_columns = {"customer_id": "string", "predicted_score": "double", "model_decile": "int"}
+    scores, bad_scores = read_csv_with_rejects(spark, scores_path, score_columns)
+    outcomes, bad_outcomes = read_csv_with_rejects(spark, outcomes_path, {"customer_id": "string", campaign.LABEL: "int"})
+    bad_scores.write.parquet(f"{out}/quarantine/file=scores")
+    bad_outcomes.write.parquet(f"{out}/quarantine/file=outcomes")
+    campaign.validate_campaign(scores, outcomes).coalesce(1).write.parquet(f"{out}/lift_table")
+    written = read_parquet_folder(spark, f"{out}/lift_table").orderBy("model_decile")
+    campaign.lift_headline(written).write.parquet(f"{out}/headline")
+    return written
+
+
 def subdecile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.subdecile_profile(scored_customers(spark, data_dir))

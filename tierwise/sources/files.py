@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierwise.sources.storage import work_dir
+
 # CSV options shared by reader and writer so a written file reads back to the
 # same rows: NULL is an empty field, an empty string is a quoted empty field,
 # NaN is the text NaN, and no whitespace is trimmed.
@@ -54,6 +57,32 @@ def read_csv(
     )
 
 
+def read_csv_with_rejects(spark: SparkSession, path: str, columns: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Good rows of headed CSV, and its malformed lines as ``line`` and ``reason``.
+
+    ``columns`` gives the type of each column that must be there; others are left out.
+    A line is malformed when it has too few or too many fields, or a field that does
+    not fit its type. All files of a folder need the same header.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    if missing := [c for c in columns if c not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    reader = spark.read
+    for k, v in _CSV_OPTIONS.items():
+        reader = reader.option(k, v)
+    reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="_line", enforceSchema=False)
+    parsed = reader.schema(", ".join(f"`{c}` {columns.get(c, 'string')}" for c in header) + ", _line string").csv(path)
+    # The files are parsed once, for good rows and malformed lines.
+    kept = work_dir(spark, "parsed_csv")
+    parsed.write.parquet(kept)
+    read = spark.read.schema(parsed.schema).parquet(kept)
+    texts = F.from_csv("_line", ", ".join(f"`{c}` string" for c in header) + ", _short string", {"columnNameOfCorruptRecord": "_short"})
+    unfit = [F.when(F.col(c).isNull() & F.col("_texts")[c].isNotNull(), f"{c} is no {kind}") for c, kind in columns.items()]
+    reason = F.when(F.col("_texts._short").isNotNull(), "wrong number of fields").otherwise(F.concat_ws(", ", *unfit))
+    rejects = read.where("_line IS NOT NULL").withColumn("_texts", texts)
+    return read.where("_line IS NULL").select(*columns), rejects.select(F.col("_line").alias("line"), reason.alias("reason"))
+
+
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None:
     """Write headed CSV files to ``path``, replacing earlier output there.
 

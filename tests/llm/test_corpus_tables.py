@@ -89,3 +89,20 @@ def test_mix_of_odd_sources(make_docs):
     for r in rows_out:
         assert r["target"] == pytest.approx(expected[r["source"]])
     assert mixing.mix(docs.limit(0), mixing.plan_mix(docs.limit(0))).count() == 0
+
+
+def test_mix_takes_a_part_of_equal_rows(make_docs):
+    """A source of equal rows without ids meets its target; texts without words never exceed the limit."""
+    rows = [(None, "a b c d e", None, "equal")] * 3000 + [(i, "x y", None, "other") for i in range(2500)]
+    rows += [(9000 + i, "", None, "small") for i in range(50)] + [(9999, "z", None, "small")]
+    docs = make_docs(rows)
+    found = mixing.mix(docs, mixing.plan_mix(docs)).groupBy("source").agg(
+        F.max("mix.target").alias("target"),
+        F.sum(F.expr("mix.size * mix.times")).alias("taken"),
+        F.max("mix.times").alias("times"),
+    )
+    rows_out = {r["source"]: r for r in found.collect()}
+    expected = water_level({"equal": 15000, "other": 5000, "small": 1}, (1, 2, 3), 3)
+    for source, r in rows_out.items():
+        assert r["target"] == pytest.approx(expected[source]) and r["times"] <= 3
+        assert r["taken"] == pytest.approx(r["target"], rel=0.05)

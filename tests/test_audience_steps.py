@@ -115,7 +115,7 @@ def test_order_rows_that_survive_each_stage(spark):
     orders = spark.createDataFrame(full, ORDER_HEADERS)
     excluded = spark.createDataFrame([(4,), (99,)], "order_id long")
     suppressed = spark.createDataFrame([(3,), (3,)], "enterprise_id long")
-    assert tuple(rx.order_stage_counts(orders, excluded, suppressed).first())[:4] == (6, 4, 3, 1)
+    assert tuple(rx.order_stage_counts(rx.order_groups(orders, excluded, suppressed)).first()) == (6, 4, 3, 1)
 
 
 def test_customer_master_is_read_unchanged(spark, data_root):

@@ -11,7 +11,8 @@ from tierwise.streaming import orders as stream_orders
 from tierwise.streaming import scoring as stream_scoring
 from tierwise.streaming import suppression as stream_suppression
 
-Job = Callable[[SparkSession, str], DataFrame]
+# A job takes the session and a data folder (or a delivered file), then options of its own.
+Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     # scoring and exports
@@ -39,6 +40,10 @@ JOBS: dict[str, Job] = {
     "join_outcomes": scoring.join_outcomes,
     "attach_outcomes": scoring.attach_outcomes,
     "validate_campaign": scoring.validate_campaign,
+    # delivered files and saved models
+    "score_saved_model": scoring.score_saved_model,
+    "validate_scored_file": scoring.validate_scored_file,
+    "train_on_file": training.train_on_file,
     # dashboard figures
     "lift_table": reports.lift_table,
     "lift_headline": reports.lift_headline,

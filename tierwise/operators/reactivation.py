@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.hashing import seeded_key
@@ -106,34 +106,68 @@ def apply_suppression(rows: DataFrame, suppressed: DataFrame) -> DataFrame:
     )
 
 
-def order_stage_counts(
+def order_groups(
     orders: DataFrame,
     excluded: DataFrame,
     suppressed: DataFrame,
     codes: Sequence[str] = EXCLUDED_SOURCES,
 ) -> DataFrame:
-    """Order rows surviving each exclusion step, counted in one pass.
+    """All (customer, e-mail) groups of order rows, with what each exclusion step leaves of them.
 
-    One row: all rows, consumer-channel rows, those not excluded, and those
-    whose customer is not suppressed. The exclusion lists are distinct ids, so
-    the left joins that flag rows never multiply them.
+    ``n_orders``, ``lifetime_value`` and ``last_order`` cover the kept rows only, those of
+    consumer channels that are not excluded; ``suppressed`` marks customers on the
+    do-not-contact list. So one pass over the orders serves the audience and its funnel.
     """
     flagged = orders.join(
-        excluded.select("order_id").distinct().withColumn("__excluded", F.lit(True)),
-        "order_id",
-        "left",
-    ).join(
-        suppressed.select("enterprise_id").distinct().withColumn("__suppressed", F.lit(True)),
-        "enterprise_id",
-        "left",
+        excluded.select("order_id").distinct().withColumn("__excluded", F.lit(True)), "order_id", "left"
     )
     consumer = F.col("order_source").isNotNull() & ~F.col("order_source").isin(*codes)
     kept = consumer & F.col("__excluded").isNull()
-    return flagged.agg(
+    groups = flagged.groupBy("enterprise_id", "email_address").agg(
         F.count(F.lit(1)).alias("order_rows"),
         F.count_if(consumer).alias("consumer_rows"),
-        F.count_if(kept).alias("kept_rows"),
-        F.count_if(kept & F.col("__suppressed").isNull()).alias("unsuppressed_rows"),
+        F.count_if(kept).alias("n_orders"),
+        F.sum(F.when(kept, F.col("merchandise_amount") + F.col("shipping_amount"))).alias("lifetime_value"),
+        F.max(F.when(kept, F.col("order_date"))).alias("last_order"),
+    )
+    listed = suppressed.select("enterprise_id").distinct().withColumn("suppressed", F.lit(True))
+    return groups.join(listed, "enterprise_id", "left").withColumn(
+        "suppressed", F.coalesce("suppressed", F.lit(False))
+    )
+
+
+def order_stage_counts(groups: DataFrame) -> DataFrame:
+    """Order rows surviving each exclusion step, from ``order_groups``.
+
+    One row: all rows, consumer-channel rows, those not excluded, and those
+    whose customer is not suppressed.
+    """
+    def total(rows):
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    return groups.agg(
+        total(F.col("order_rows")).alias("order_rows"),
+        total(F.col("consumer_rows")).alias("consumer_rows"),
+        total(F.col("n_orders")).alias("kept_rows"),
+        total(F.when(~F.col("suppressed"), F.col("n_orders"))).alias("unsuppressed_rows"),
+    )
+
+
+def dormant_condition(
+    as_of: dt.date | str,
+    min_orders: int = MIN_ORDERS,
+    min_value: float = MIN_VALUE,
+    from_months: int = DORMANT_FROM_MONTHS,
+    to_months: int = DORMANT_TO_MONTHS,
+) -> Column:
+    """Groups with enough orders and value whose last order falls in the dormancy window."""
+    as_of_col = F.lit(as_of).cast("date")
+    return (
+        (F.col("n_orders") >= min_orders)
+        & (F.col("lifetime_value") > F.lit(str(min_value)).cast("decimal(38,2)"))
+        & F.col("last_order").between(
+            F.add_months(as_of_col, -from_months), F.add_months(as_of_col, -to_months)
+        )
     )
 
 
@@ -146,20 +180,13 @@ def qualified_groups(
     to_months: int = DORMANT_TO_MONTHS,
 ) -> DataFrame:
     """Qualifying (customer, e-mail) groups with their order count and last order date."""
-    as_of_col = F.lit(as_of).cast("date")
     value = F.col("merchandise_amount") + F.col("shipping_amount")
     groups = kept_orders.groupBy("enterprise_id", "email_address").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum(value).alias("lifetime_value"),
         F.max("order_date").alias("last_order"),
     )
-    return groups.where(
-        (F.col("n_orders") >= min_orders)
-        & (F.col("lifetime_value") > F.lit(str(min_value)).cast("decimal(38,2)"))
-        & F.col("last_order").between(
-            F.add_months(as_of_col, -from_months), F.add_months(as_of_col, -to_months)
-        )
-    )
+    return groups.where(dormant_condition(as_of, min_orders, min_value, from_months, to_months))
 
 
 def dormant_high_value(

@@ -136,7 +136,9 @@ class AudienceBuild:
     """The stages of the reactivation audience over one warehouse.
 
     ``suppressed`` defaults to the lazily computed list; the full job passes
-    the materialised ``dm_suppression`` table instead.
+    the materialised ``dm_suppression`` table instead. With ``count_stages`` the
+    groups of all order rows are kept, so that the rows each exclusion step
+    leaves can be counted without reading the orders again.
     """
 
     def __init__(
@@ -148,12 +150,14 @@ class AudienceBuild:
         test_size: int = rx.TEST_SIZE,
         seed: int = rx.SEED,
         suppressed: DataFrame | None = None,
+        count_stages: bool = False,
     ):
         self.wh = Warehouse(spark, data_dir)
         self.as_of = as_of
         self.sample_size = sample_size
         self.test_size = test_size
         self.seed = seed
+        self.count_stages = count_stages
         self._suppressed = suppressed
         self._cache: dict[str, DataFrame] = {}
 
@@ -182,6 +186,17 @@ class AudienceBuild:
     def unsuppressed_rows(self) -> DataFrame:
         return rx.apply_suppression(self.kept_rows, self.suppressed)
 
+    @property
+    def order_groups(self) -> DataFrame:
+        """Groups of all order rows with what each exclusion leaves of them, checkpointed once."""
+        checkpoint_root(self.wh.spark)
+        return self._memo(
+            "order_groups",
+            lambda: rx.order_groups(
+                self.wh.order_headers, excluded_order_ids(self.wh), self.suppressed
+            ).checkpoint(eager=True),
+        )
+
     @property
     def groups(self) -> DataFrame:
         """Qualifying (customer, e-mail) groups, checkpointed once.
@@ -191,13 +206,13 @@ class AudienceBuild:
         the checkpoint cuts that long lineage.
         """
         checkpoint_root(self.wh.spark)
-        return self._memo(
-            "groups",
-            # Suppression is per customer, so it can follow the aggregation, on few rows.
-            lambda: rx.apply_suppression(
-                rx.qualified_groups(self.kept_rows, self.as_of), self.suppressed
-            ).checkpoint(eager=True),
-        )
+        return self._memo("groups", lambda: self._qualified_groups().checkpoint(eager=True))
+
+    def _qualified_groups(self) -> DataFrame:
+        if self.count_stages:
+            return self.order_groups.where(~F.col("suppressed") & rx.dormant_condition(self.as_of))
+        # Suppression is per customer, so it can follow the aggregation, on few rows.
+        return rx.apply_suppression(rx.qualified_groups(self.kept_rows, self.as_of), self.suppressed)
 
     @property
     def qualified(self) -> DataFrame:
@@ -238,28 +253,28 @@ class AudienceBuild:
         )
 
 
-def dormant_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AudienceBuild(spark, data_dir).qualified
+def dormant_high_value(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return AudienceBuild(spark, data_dir, as_of).qualified
 
 
-def emailable_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AudienceBuild(spark, data_dir).emailable
+def emailable_customers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return AudienceBuild(spark, data_dir, as_of).emailable
 
 
-def non_emailable_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AudienceBuild(spark, data_dir).non_emailable
+def non_emailable_customers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return AudienceBuild(spark, data_dir, as_of).non_emailable
 
 
-def random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AudienceBuild(spark, data_dir).sample
+def random_sample(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return AudienceBuild(spark, data_dir, as_of).sample
 
 
-def sampled_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AudienceBuild(spark, data_dir).sampled_records
+def sampled_contacts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return AudienceBuild(spark, data_dir, as_of).sampled_records
 
 
-def test_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AudienceBuild(spark, data_dir).audience.select("enterprise_id", "rand_rank", "segment")
+def test_holdout_split(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return AudienceBuild(spark, data_dir, as_of).audience.select("enterprise_id", "rand_rank", "segment")
 
 
 def reactivation_audience(
@@ -282,15 +297,15 @@ def reactivation_audience(
     return audience
 
 
-def test_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rx.test_cell_export(AudienceBuild(spark, data_dir).audience)
+def test_cell_export(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return rx.test_cell_export(AudienceBuild(spark, data_dir, as_of).audience)
 
 
-def reactivation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def reactivation_funnel(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """How many rows, customers and contacts survive each stage of the audience build."""
-    b = AudienceBuild(spark, data_dir)
+    b = AudienceBuild(spark, data_dir, as_of, count_stages=True)
     audience = b.audience
-    orders = rx.order_stage_counts(b.wh.order_headers, excluded_order_ids(b.wh), b.suppressed)
+    orders = rx.order_stage_counts(b.order_groups)
     order_stages = ["order_rows", "consumer_rows", "kept_rows", "unsuppressed_rows"]
     counts = orders.select(
         F.explode(
@@ -322,7 +337,7 @@ def reactivation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy("stage_order")
 
 
-def reactivation_cell_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def reactivation_cell_balance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Test cell against holdout: size, mean lifetime value, mean days since the last order."""
-    build = AudienceBuild(spark, data_dir)
+    build = AudienceBuild(spark, data_dir, as_of)
     return rx.cell_balance(build.audience, build.groups, build.as_of)

@@ -57,18 +57,31 @@ def budget_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.budget_efficiency(report(spark, data_dir, subdeciles=False))
 
 
-def dominant_driver_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers led by the seasonal driver."""
-    return campaign.dominant_driver_filter(report(spark, data_dir), "seasonal")
+def dominant_driver_filter(spark: SparkSession, data_dir: str, driver: str = "seasonal") -> DataFrame:
+    """Customers led by one driver."""
+    return campaign.dominant_driver_filter(report(spark, data_dir), driver)
 
 
-def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer explorer with its default filters (top two tiers, any driver)."""
-    return campaign.segment_filter(report(spark, data_dir))
+def segment_filter(
+    spark: SparkSession,
+    data_dir: str,
+    tiers: Sequence[str] = ("Priority", "High Reach"),
+    driver: str | None = None,
+    min_score: float | None = None,
+) -> DataFrame:
+    """The customer explorer: customers of some tiers, led by one driver, from a score up."""
+    return campaign.segment_filter(report(spark, data_dir), tiers, driver, min_score)
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign.segment_summary(report(spark, data_dir, subdeciles=False))
+def segment_summary(
+    spark: SparkSession,
+    data_dir: str,
+    tiers: Sequence[str] = ("Priority", "High Reach"),
+    driver: str | None = None,
+    min_score: float | None = None,
+) -> DataFrame:
+    """Size and mean shares of the customers that the explorer shows with these filters."""
+    return campaign.segment_summary(report(spark, data_dir, subdeciles=False), tiers, driver, min_score)
 
 
 def send_list(

@@ -27,7 +27,7 @@ from tierwise.sources.files import read_parquet_folder
 from tierwise.operators.campaign import lift_by_decile, score_customers
 from tierwise.sources.model_table import load_model, model_frame, save_model
 from tierwise.sources.storage import work_dir
-from tierwise.sources.tables import Warehouse
+from tierwise.sources.tables import Warehouse, read_feature_file
 
 # Intercept of the class-balanced planning model used for class predictions.
 BALANCED_INTERCEPT = -2.0
@@ -142,8 +142,19 @@ def train_model(spark: SparkSession, data_dir: str, output_path: str | None = No
     coefficient ranking are written beside the model table under
     ``output_path``; the model table is returned as read back.
     """
-    out = output_path or work_dir(spark, "train_model")
-    features = Warehouse(spark, data_dir).customer_features
+    return _train(Warehouse(spark, data_dir).customer_features, output_path or work_dir(spark, "train_model"))
+
+
+def train_on_file(
+    spark: SparkSession, features_path: str, output_path: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """``train_model`` on a delivered feature file, headed CSV or Parquet, that holds the label."""
+    features = read_feature_file(spark, features_path, ["customer_id", *FEATURES, LABEL], file_format)
+    return _train(features, output_path or work_dir(spark, "train_on_file"))
+
+
+def _train(features: DataFrame, out: str) -> DataFrame:
+    spark = features.sparkSession
     rows, _ = split_rows(eligible_rows(features))
     rows = rows.persist()
     try:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.plans import audience, history, orders, reports, scoring, training
 from tierwise.streaming import orders as stream_orders
+from tierwise.streaming import responses as stream_responses
 from tierwise.streaming import scoring as stream_scoring
 from tierwise.streaming import suppression as stream_suppression
 
@@ -104,6 +105,11 @@ JOBS: dict[str, Job] = {
     "send_volume_plan": history.send_volume_plan,
     "calibrate_scores": history.calibrate_scores,
     "next_campaign_scores": history.next_campaign_scores,
+    "campaign_forecast": history.campaign_forecast,
+    "campaign_results": history.campaign_results,
+    "campaign_backtest": history.campaign_backtest,
+    "customer_health_score": history.customer_health_score,
+    "email_send_file": history.email_send_file,
     # order history and ingest
     "purchase_features": orders.purchase_features,
     "merge_order_headers": orders.merge_order_headers,
@@ -114,4 +120,5 @@ JOBS: dict[str, Job] = {
     "streaming_daily_orders": stream_orders.streaming_daily_orders,
     "streaming_feature_scoring": stream_scoring.streaming_feature_scoring,
     "streaming_suppression_list": stream_suppression.streaming_suppression_list,
+    "streaming_campaign_response": stream_responses.streaming_campaign_response,
 }

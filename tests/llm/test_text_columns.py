@@ -25,6 +25,18 @@ def test_words_and_hashes_of_blocks():
         assert word_at.tolist() == np.cumsum([0, *(len(plain.words(t)) for t in column.to_pylist())]).tolist()
 
 
+def test_encoding_holds_the_ids_of_one_slice_at_a_time(vocabulary_path, monkeypatch):
+    monkeypatch.setattr(bpe, "BYTES_AT_ONCE", 100_000)
+    # Made-up texts of 50,000 bytes and as many ids; two of them fill a slice.
+    texts = pa.array(["1 " * 24_999 + "1!"] * 40)
+    before, held, rows, size = pa.total_allocated_bytes(), 0, 0, 0
+    for ids in bpe.encode_batches(iter([texts]), bpe.read_vocabulary(vocabulary_path)):
+        rows, size = rows + len(ids), size + ids.nbytes
+        held = max(held, pa.total_allocated_bytes() - before)
+    assert rows == len(texts)
+    assert held < size / 2
+
+
 def test_encoding_equals_the_tokenizers_library(make_docs, spark, tables, vocabulary_path):
     from tokenizers import Tokenizer
 
